@@ -36,18 +36,21 @@ def is_json_object(text: Column) -> Column:
 
 
 def decode_purchase(text: Column) -> Column:
-    """Purchase struct from JSON text; null when the text is not one JSON object.
+    """Purchase struct from JSON text; every field is null when the text is not one JSON object.
 
     Text fields take a JSON string, or the JSON text of another value;
     doubles take a number or the bare token NaN; ItemCount takes an integer
     within 32 bits; TimeStamp takes ISO-8601 text (UTC when no offset).
+    The text is parsed once: Spark's reader already yields all-null fields
+    for arrays, scalars and truncated text, as for an object with none of
+    the fields.
     """
     wire = F.from_json(text, _PURCHASE_WIRE, _JSON_OPTIONS)
     fields = [
         parse_iso_timestamp(wire["TimeStamp"]).alias("TimeStamp") if name == "TimeStamp" else wire[name].alias(name)
         for name in schemas.PURCHASE_COLUMNS
     ]
-    return F.when(is_json_object(text), F.struct(*fields))
+    return F.struct(*fields)
 
 
 def decode_event(text: Column) -> Column:
