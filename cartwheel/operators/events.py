@@ -30,3 +30,19 @@ def upsert_event_counts(target: DataFrame, updates: DataFrame) -> DataFrame:
     matches = [F.col(f"t.{k}").eqNullSafe(F.col(f"u.{k}")) for k in EVENT_COUNT_KEYS]
     kept = t.join(u, matches, "left_anti").select(*[F.col(f"t.{c}") for c in ("UserId", "EventName", "EventCount")])
     return kept.unionByName(updates.select("UserId", "EventName", F.col("EventCount").cast("bigint")))
+
+
+def event_count_drift(published: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Keys whose published count differs from a recount: ``UserId, EventName, published, recounted``.
+
+    A key missing on one side has null there. Keys match null-safely; the
+    full outer join shuffles both sides once on the keys.
+    """
+    p = published.alias("p")
+    r = recounted.alias("r")
+    matches = [F.col(f"p.{k}").eqNullSafe(F.col(f"r.{k}")) for k in EVENT_COUNT_KEYS]
+    joined = p.join(r, matches, "full_outer")
+    in_published = F.col("p.EventCount").isNotNull()
+    keys = [F.when(in_published, F.col(f"p.{k}")).otherwise(F.col(f"r.{k}")).alias(k) for k in EVENT_COUNT_KEYS]
+    both = joined.select(*keys, F.col("p.EventCount").alias("published"), F.col("r.EventCount").alias("recounted"))
+    return both.filter(~F.col("published").eqNullSafe(F.col("recounted")))

@@ -63,3 +63,24 @@ def batch_metrics(purchases: DataFrame, threshold: float = DEFAULT_ALERT_THRESHO
         F.count_distinct(F.when(~valid, F.struct(*row_columns))).alias("n_invalid"),
         F.count_if(valid & is_high_value(threshold)).alias("n_high_value"),
     )
+
+
+def quarantine_reasons(purchases: DataFrame) -> DataFrame:
+    """Why rows were quarantined: ``batch_id, reason, rows`` counting invalid rows (with duplicates) per reason.
+
+    An all-null row (a malformed message) has the single reason
+    ``malformed``; otherwise a row lists every failed rule: ``missing
+    SessionId``, ``missing UserId``, ``missing OrderId``, ``missing
+    TotalPrice``, ``TotalPrice not positive``. The reasons are exploded and
+    counted with map-side partial aggregation.
+    """
+    all_null = F.lit(True)
+    for name in ("SessionId", "TimeStamp", "UserId", "TotalPrice", "OrderId", "PaymentType", "Products"):
+        all_null = all_null & F.col(name).isNull()
+    rules = [
+        F.when(F.col(name).isNull(), F.lit(f"missing {name}")) for name in ("SessionId", "UserId", "OrderId", "TotalPrice")
+    ]
+    rules.append(F.when(F.col("TotalPrice") <= F.lit(0.0), F.lit("TotalPrice not positive")))
+    reasons = F.when(all_null, F.array(F.lit("malformed"))).otherwise(F.array_compact(F.array(*rules)))
+    exploded = invalid_purchases_lossless(purchases).select("batch_id", F.explode(reasons).alias("reason"))
+    return exploded.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rows"))

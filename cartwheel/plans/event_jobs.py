@@ -12,6 +12,7 @@ from cartwheel.operators import events, heavy_hitters, intake
 from cartwheel.session import run_folder
 from cartwheel.sources.sinks import SnapshotTable
 from cartwheel.sources.tables import (
+    read_event_counts,
     read_event_log,
     read_purchase_requests,
     read_topic_table,
@@ -105,6 +106,13 @@ def event_counts_upsert(spark: SparkSession, root: str, target_root: str | None
     return spark.read.schema(schemas.EVENT_COUNT).parquet(f"{target.root}/{version}")
 
 
+def event_count_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Published counts that disagree with a recount of the raw event log, key by key."""
+    published = read_event_counts(spark, table_path(root, "event_counts"))
+    recounted = events.user_event_counts(read_event_log(spark, table_path(root, "event_log")))
+    return events.event_count_drift(published, recounted)
+
+
 def publish_json(spark: SparkSession, root: str, topic: str = DEFAULT_EVENT_TOPIC) -> DataFrame:
     """``doc_id, topic, value``: each stored event document as a JSON message with null fields kept."""
     docs = read_event_log(spark, table_path(root, "event_log"))
@@ -130,3 +138,13 @@ WHERE NOT EXISTS (
 UNION ALL
 SELECT UserId, EventName, EventCount FROM u
 """
+
+EVENT_COUNT_DRIFT_SQL = f"""
+WITH u AS ({USER_EVENT_COUNTS_SQL})
+SELECT CASE WHEN p.EventCount IS NOT NULL THEN p.UserId ELSE u.UserId END AS UserId,
+       CASE WHEN p.EventCount IS NOT NULL THEN p.EventName ELSE u.EventName END AS EventName,
+       p.EventCount AS published, u.EventCount AS recounted
+FROM event_counts p FULL OUTER JOIN u
+  ON p.UserId IS NOT DISTINCT FROM u.UserId AND p.EventName IS NOT DISTINCT FROM u.EventName
+WHERE p.EventCount IS DISTINCT FROM u.EventCount
+"""

@@ -54,6 +54,10 @@ def batch_metrics(spark: SparkSession, root: str, threshold: float = 10000.0) ->
     return quality.batch_metrics(lake(spark, root), threshold)
 
 
+def quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quarantine_reasons(lake(spark, root))
+
+
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
     return sales.product_sales(lake(spark, root))
 
@@ -227,6 +231,24 @@ FROM p LEFT JOIN inv ON p.batch_id = inv.batch_id
 GROUP BY p.batch_id
 """
 
+QUARANTINE_REASONS_SQL = f"""
+WITH bad AS (SELECT * FROM purchase_lake WHERE NOT coalesce({_VALID}, false)),
+r AS (
+  SELECT batch_id,
+         CASE WHEN SessionId IS NULL AND "TimeStamp" IS NULL AND UserId IS NULL AND TotalPrice IS NULL
+                   AND OrderId IS NULL AND PaymentType IS NULL AND Products IS NULL THEN ['malformed']
+              ELSE list_filter([
+                     CASE WHEN SessionId IS NULL THEN 'missing SessionId' END,
+                     CASE WHEN UserId IS NULL THEN 'missing UserId' END,
+                     CASE WHEN OrderId IS NULL THEN 'missing OrderId' END,
+                     CASE WHEN TotalPrice IS NULL THEN 'missing TotalPrice' END,
+                     CASE WHEN TotalPrice <= 0 THEN 'TotalPrice not positive' END], lambda x: x IS NOT NULL)
+         END AS reasons
+  FROM bad)
+SELECT batch_id, reason, count(*) AS rows FROM (SELECT batch_id, unnest(reasons) AS reason FROM r)
+GROUP BY batch_id, reason
+"""
+
 PRODUCT_SALES_SQL = f"""
 SELECT struct_extract(p, 'ProductId') AS ProductId, CAST(sum(struct_extract(p, 'ItemCount')) AS BIGINT) AS TotalSold
 FROM ({_LINES})

@@ -86,3 +86,10 @@ def test_order_totals(batch):
     for r in sales.order_totals(quality.valid_purchases(batch)).collect():
         expected = 0.0 if r.OrderId == "o5" else r.TotalPrice
         assert r.LinesTotal == expected
+
+
+def test_quarantine_reasons(batch):
+    got = sorted(tuple(r) for r in quality.quarantine_reasons(batch).collect())
+    assert got == [
+        (1, "TotalPrice not positive", 1), (1, "malformed", 2), (1, "missing SessionId", 2), (1, "missing TotalPrice", 1)
+    ]
