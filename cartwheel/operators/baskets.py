@@ -24,7 +24,7 @@ def pair_order() -> list:
 
 def basket_items(purchases: DataFrame) -> DataFrame:
     """Distinct ``OrderId, ProductId`` of valid rows with at least one line (null ids dropped)."""
-    rows = valid_purchases(purchases).filter(F.size("Products") > 0)
+    rows = valid_purchases(purchases).filter(F.size("Products.ProductId") > 0)
     items = rows.select("OrderId", F.explode("Products.ProductId").alias("ProductId"))
     return items.filter(F.col("ProductId").isNotNull()).distinct()
 
@@ -36,7 +36,7 @@ def order_baskets(purchases: DataFrame) -> DataFrame:
     aggregation of ``collect_set`` removes repeated products before the
     shuffle, so a set never holds more than the catalogue.
     """
-    rows = valid_purchases(purchases).filter(F.size("Products") > 0)
+    rows = valid_purchases(purchases).filter(F.size("Products.ProductId") > 0)
     ids = rows.select("OrderId", F.explode("Products.ProductId").alias("ProductId"))
     return ids.groupBy("OrderId").agg(F.array_sort(F.collect_set("ProductId")).alias("product_set"))
 

@@ -17,15 +17,20 @@ def standardize_features(features: DataFrame) -> DataFrame:
     """Add ``z_spending`` and ``z_orders``: (x - mean) / population standard deviation.
 
     Customers with a null or NaN TotalSpending are left out first. A column
-    with zero deviation gives 0. The four statistics are scalar subqueries,
-    which Spark merges into one aggregation over the customers.
+    with zero deviation gives 0. The four statistics come from one aggregation
+    over the customers, a one-row scalar subquery; nothing is joined or
+    collected.
     """
     kept = features.filter(F.col("TotalSpending").isNotNull() & ~F.isnan("TotalSpending"))
+    moments = []
+    for source, target in FEATURE_COLUMNS:
+        x = F.col(source).cast("double")
+        moments += [F.avg(x).alias(f"{target}_mean"), F.stddev_pop(x).alias(f"{target}_sd")]
+    stats = kept.agg(F.struct(*moments)).scalar()
     scored = []
     for source, target in FEATURE_COLUMNS:
         x = F.col(source).cast("double")
-        mean = kept.agg(F.avg(x)).scalar()
-        deviation = kept.agg(F.stddev_pop(x)).scalar()
+        mean, deviation = stats.getField(f"{target}_mean"), stats.getField(f"{target}_sd")
         z = F.when(deviation > F.lit(0.0), (x - mean) / deviation).otherwise(F.lit(0.0))
         scored.append(z.alias(target))
     return kept.select("UserId", "TotalSpending", "OrderCount", *scored)
