@@ -16,6 +16,9 @@ from cartwheel.operators.quality import valid_purchases
 
 DEFAULT_TOP_PAIRS = 10
 REPORT_TOP_PAIRS = 20
+# Baskets above this many products are paired by a salted self-join across tasks.
+LARGE_BASKET = 1000
+
 
 def pair_order() -> list:
     """Largest count first, ties by ProductA then ProductB in binary text order."""
@@ -41,18 +44,47 @@ def order_baskets(purchases: DataFrame) -> DataFrame:
     return ids.groupBy("OrderId").agg(F.array_sort(F.collect_set("ProductId")).alias("product_set"))
 
 
-def basket_pairs(baskets: DataFrame) -> DataFrame:
+def basket_pairs(baskets: DataFrame, split_above: int = LARGE_BASKET) -> DataFrame:
     """``OrderId, ProductA, ProductB`` for every pair of a sorted ``product_set``, ProductA < ProductB.
 
-    Each product is paired with the products after it, by two streaming
-    generators; a basket of n products gives n(n-1)/2 rows and no pair list
-    is materialised per basket.
+    A basket of n products gives n(n-1)/2 rows. Ordinary baskets pair each
+    product with the products after it through two streaming generators, with
+    no shuffle. Baskets with more than ``split_above`` products (a hot order
+    id merges many rows) are paired by a salted self-join instead, so that
+    one basket's pairs are produced by many tasks rather than one.
     """
+    sized = baskets.select("OrderId", "product_set", F.size("product_set").alias("_n"))
+    small = sized.filter(F.col("_n") <= F.lit(split_above))
+    large = sized.filter(F.col("_n") > F.lit(split_above))
+    return _generated_pairs(small).unionByName(_joined_pairs(large, split_above))
+
+
+def _generated_pairs(baskets: DataFrame) -> DataFrame:
     anchored = baskets.select("OrderId", "product_set", F.posexplode("product_set").alias("_i", "ProductA"))
     rest = F.slice("product_set", F.col("_i") + 2, F.size("product_set") - F.col("_i") - 1)
     return anchored.select("OrderId", "ProductA", F.explode(rest).alias("ProductB"))
 
 
+def _joined_pairs(baskets: DataFrame, chunk: int) -> DataFrame:
+    """Pairs of large baskets: anchors split into ceil(n / chunk) buckets, each joined with the whole basket.
+
+    Each (order, bucket) join group holds about ``chunk`` anchors against the
+    basket's n items, so the n(n-1)/2 pairs spread evenly over the buckets;
+    the replicated side holds n x n / chunk rows.
+    """
+    buckets = F.ceil(F.col("_n") / F.lit(chunk)).cast("int")
+    items = baskets.select("OrderId", buckets.alias("_b"), F.posexplode("product_set").alias("_i", "_p"))
+    anchors = items.select("OrderId", (F.col("_i") % F.col("_b")).alias("_salt"), "_i", F.col("_p").alias("ProductA"))
+    partners = items.select(
+        "OrderId",
+        F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt"),
+        F.col("_i").alias("_j"),
+        F.col("_p").alias("ProductB"),
+    )
+    joined = anchors.join(partners, ["OrderId", "_salt"]).filter(F.col("_i") < F.col("_j"))
+    return joined.select("OrderId", "ProductA", "ProductB")
+
+
 def pair_counts(pairs: DataFrame) -> DataFrame:
     """Baskets per (ProductA, ProductB), largest first, ties by ProductA then ProductB."""
     counted = pairs.groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("count"))

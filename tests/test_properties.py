@@ -70,3 +70,14 @@ def test_pair_bounds(spark, sf001):
     assert {k for k, v in exact.items() if v >= support * b} <= set(got)
     assert all(exact[k] >= support * b / 2 and abs(got[k] - exact[k]) <= support * b / 2 for k in got)
     assert got
+
+
+def test_large_baskets_split_across_tasks(spark):
+    products = [f"p{i:03d}" for i in range(60)]
+    baskets_frame = spark.createDataFrame(
+        [("big", products), ("small", ["a", "b", "c"]), ("one", ["z"])], "OrderId string, product_set array<string>"
+    )
+    got = [tuple(r) for r in baskets.basket_pairs(baskets_frame, split_above=7).collect()]
+    expected = [("big", a, b) for a, b in itertools.combinations(products, 2)]
+    expected += [("small", a, b) for a, b in itertools.combinations(["a", "b", "c"], 2)]
+    assert sorted(got) == sorted(expected)
