@@ -23,6 +23,7 @@ from cartwheel.streaming import events as event_streams
 from cartwheel.streaming.routing import Zones, read_outbox, read_valid_zone, route_purchases as start_routing
 
 SOURCE_COLUMNS = ["msg_partition", "msg_offset", "msg_time", "value"]
+DISTINCT_USERS = T.StructType([T.StructField("EventName", T.StringType()), T.StructField("users", T.LongType())])
 
 
 def purchase_stream_source(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -96,6 +97,15 @@ def incremental_event_counts(spark: SparkSession, root: str, out: str | None = N
     return target.current()
 
 
+def approx_distinct_event_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct users per event name, estimated by a stateful stream over the event topic."""
+    out = out or run_folder(spark, "approx_distinct_event_users")
+    target = SnapshotTable(spark, f"{out}/estimates", DISTINCT_USERS)
+    stream = recorded_topic_stream(spark, table_path(root, "event_messages"))
+    event_streams.start_distinct_users(stream, target, f"{out}/_checkpoint").awaitTermination()
+    return target.current()
+
+
 def document_rows(records: DataFrame) -> DataFrame:
     """Decoded event records as raw-log documents.
 

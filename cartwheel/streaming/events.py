@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwheel import schemas
 from cartwheel.functions.decoding import decode_event_messages
 from cartwheel.operators.events import upsert_event_counts, user_event_counts
+from cartwheel.operators.heavy_hitters import approx_distinct_users
 from cartwheel.sources.sinks import SnapshotTable, write_batch
 from cartwheel.sources.tables import read_parquet, read_zone
 
@@ -44,6 +45,26 @@ def start_counting(
     return writer.start()
 
 
+def start_distinct_users(
+    records: DataFrame, target: SnapshotTable, checkpoint: str, rsd: float = 0.01, available_now: bool = True
+) -> StreamingQuery:
+    """Estimate distinct users per event name over the stream and publish the estimates after each batch.
+
+    The HyperLogLog++ registers of each event name live in the state store;
+    complete mode re-emits one row per event name, a table that grows with
+    the number of names, not with traffic.
+    """
+    decoded = decode_event_messages(records).filter(~F.col("malformed"))
+    estimates = approx_distinct_users(decoded, rsd)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        target.publish(batch)
+
+    writer = estimates.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
+    return writer.start()
+
+
 def run_drain(records: DataFrame, out: str, checkpoint: str) -> list[int]:
     """Write every record not yet committed under ``checkpoint`` to ``out``, then stop.
 

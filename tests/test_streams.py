@@ -173,3 +173,9 @@ def test_distinct_users_within_five_percent(spark, sf001):
     for name, n in exact.items():
         assert abs(estimates[name] - n) <= 0.05 * n
     assert heavy_hitters.approx_distinct_users(decoded).count() == len(exact)
+
+
+def test_streamed_distinct_users_equal_batch(spark, sf001):
+    streamed = stream_jobs.approx_distinct_event_users(spark, sf001)
+    batch = event_jobs.approx_distinct_event_users(spark, sf001)
+    assert as_multiset(streamed.collect()) == as_multiset(batch.collect())
