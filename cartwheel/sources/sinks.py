@@ -4,8 +4,8 @@ and the JSON message writer.
 A zone is a Parquet table partitioned by ``batch_id``. Writing a batch
 replaces that batch's partition only (dynamic partition overwrite), so a
 replayed micro-batch leaves the zone as it was. A snapshot table publishes
-complete versions and records each in a commit log, so readers never see a
-half-written table and no job overwrites the version it reads.
+complete versions side by side, so readers never see a half-written table
+and no job overwrites the version it reads.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.sources.tables import path_exists, read_parquet
+from cartwheel.sources.tables import read_parquet
 
 
 def write_batches(df: DataFrame, zone: str) -> None:
@@ -76,33 +76,36 @@ def publish_messages(messages: DataFrame, path: str, topic: str | None = None, k
 
 
 class SnapshotTable:
-    """A table published as complete versions, with an append-only commit log.
-
-    ``publish`` writes a new version folder and only then appends one commit
-    row naming it; ``current`` reads the version of the latest commit. Before
-    the first commit, ``current`` is the ``base`` table (the table published
-    so far), which is read but never written.
+    """A table published as complete versions under one root.
+
+    ``publish`` writes a new version folder whose name sorts by publish time;
+    Spark's job commit marks it complete with ``_SUCCESS``. ``current`` reads
+    the newest complete version, found with one folder listing, so readers
+    never see a half-written version and no job overwrites what it reads.
+    Before the first publish, ``current`` is the ``base`` table (the table
+    published so far), which is read but never written.
     """
 
-    COMMIT_SCHEMA = T.StructType(
-        [T.StructField("seq", T.LongType()), T.StructField("version", T.StringType())]
-    )
-
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.base = base
 
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/_commits"
+    def versions(self) -> list[str]:
+        """Complete versions, oldest first."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+        complete = [n for n in names if n.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{n}/_SUCCESS"))]
+        return sorted(complete)
 
     def current_version(self) -> str | None:
-        if not path_exists(self.spark, self._commits):
-            return None
-        latest = read_parquet(self.spark, self._commits, self.COMMIT_SCHEMA).orderBy(F.desc("seq")).limit(1).collect()
-        return latest[0]["version"] if latest else None
+        found = self.versions()
+        return found[-1] if found else None
 
     def current(self) -> DataFrame:
         version = self.current_version()
@@ -115,6 +118,4 @@ class SnapshotTable:
     def publish(self, df: DataFrame) -> str:
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("error").parquet(f"{self.root}/{version}")
-        commit = self.spark.createDataFrame([(time.time_ns(), version)], self.COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self._commits)
         return version
