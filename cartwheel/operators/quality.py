@@ -6,7 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.purchases import DEFAULT_ALERT_THRESHOLD, alert_text, is_high_value, is_valid_purchase
+from cartwheel.functions.purchases import (
+    ALERT_CURRENCY,
+    ALERT_HEADING,
+    DEFAULT_ALERT_THRESHOLD,
+    alert_text,
+    is_high_value,
+    is_valid_purchase,
+)
 
 
 def valid_purchases(purchases: DataFrame) -> DataFrame:
@@ -19,16 +26,18 @@ def invalid_purchases_lossless(purchases: DataFrame) -> DataFrame:
     return purchases.filter(~is_valid_purchase())
 
 
-def invalid_purchases(purchases: DataFrame) -> DataFrame:
+def invalid_purchases(purchases: DataFrame, keep_duplicates: bool = False) -> DataFrame:
     """Quarantine content: the invalid rows as a set over all columns.
 
     With a ``batch_id`` column this is the per-batch set difference
     "batch minus its valid rows". Spark compares nulls, NaN, arrays and
     structs by value when making rows distinct; partial aggregation folds
     repeated rows (such as all-null rows of malformed messages) before the
-    shuffle.
+    shuffle. ``keep_duplicates`` keeps every invalid row instead, so that
+    valid and invalid rows together give back the input.
     """
-    return invalid_purchases_lossless(purchases).distinct()
+    invalid = invalid_purchases_lossless(purchases)
+    return invalid if keep_duplicates else invalid.distinct()
 
 
 def high_value_orders(purchases: DataFrame, threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
@@ -36,16 +45,21 @@ def high_value_orders(purchases: DataFrame, threshold: float = DEFAULT_ALERT_THR
     return purchases.filter(is_valid_purchase() & is_high_value(threshold))
 
 
-def alert_messages(purchases: DataFrame, threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
+def alert_messages(
+    purchases: DataFrame,
+    threshold: float = DEFAULT_ALERT_THRESHOLD,
+    heading: str = ALERT_HEADING,
+    currency: str = ALERT_CURRENCY,
+) -> DataFrame:
     """``OrderId, UserId, TotalPrice, text`` for every high-value row, duplicates included."""
     return high_value_orders(purchases, threshold).select(
-        "OrderId", "UserId", "TotalPrice", alert_text().alias("text")
+        "OrderId", "UserId", "TotalPrice", alert_text(heading, currency).alias("text")
     )
 
 
-def alert_payload() -> F.Column:
+def alert_payload(heading: str = ALERT_HEADING, currency: str = ALERT_CURRENCY) -> F.Column:
     """JSON object ``{"text": <alert text>}`` as sent to a chat webhook."""
-    return F.to_json(F.struct(alert_text().alias("text")))
+    return F.to_json(F.struct(alert_text(heading, currency).alias("text")))
 
 
 def batch_metrics(purchases: DataFrame, threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
