@@ -2,6 +2,8 @@
 one uninterrupted batch computation, and replays change nothing."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
@@ -179,3 +181,38 @@ def test_streamed_distinct_users_equal_batch(spark, sf001):
     streamed = stream_jobs.approx_distinct_event_users(spark, sf001)
     batch = event_jobs.approx_distinct_event_users(spark, sf001)
     assert as_multiset(streamed.collect()) == as_multiset(batch.collect())
+
+
+def test_drain_in_bounded_batches_equals_whole(spark):
+    out = run_folder(spark, "test_bounded")
+    stage = f"{out}/topic"
+    for part in range(3):
+        topic(spark, [event(f"u{part}", "A"), event(f"u{part}", "B")], first_offset=10 * part).write.mode("append").parquet(stage)
+    stream = recorded_topic_stream(spark, stage, max_files_per_trigger=1)
+    batch_ids = event_streams.run_drain(stream, f"{out}/r", f"{out}/_c")
+    assert len(batch_ids) >= 3
+    drained = event_streams.read_drained(spark, f"{out}/r", batch_ids)
+    assert sorted(r.msg_offset for r in drained.collect()) == [0, 1, 10, 11, 20, 21]
+
+
+NAMES = ["PageVisited", "AddedBasket", "pagevisited", "PageVisited "]
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    records=st.lists(st.tuples(st.sampled_from(["u1", "u2", "U1"]), st.sampled_from(NAMES)), min_size=1, max_size=12),
+    cuts=st.lists(st.integers(0, 12), max_size=2),
+)
+def test_streamed_counts_equal_batch_under_any_split(spark, records, cuts):
+    out = run_folder(spark, "test_split")
+    stage, checkpoint = f"{out}/topic", f"{out}/_c"
+    target = SnapshotTable(spark, f"{out}/counts", schemas.EVENT_COUNT)
+    bounds = sorted({0, len(records), *[min(c, len(records)) for c in cuts]})
+    for start, end in zip(bounds, bounds[1:]):
+        part = [event(u, n) for u, n in records[start:end]]
+        topic(spark, part, first_offset=start).write.mode("append").parquet(stage)
+        stream_jobs.run_counting(spark, stage, target, checkpoint)
+    expected = {}
+    for key in records:
+        expected[key] = expected.get(key, 0) + 1
+    assert counts_of(target) == expected
