@@ -4,7 +4,7 @@ import pytest
 
 from cartwheel.plans import event_jobs
 from cartwheel.sources.tables import read_purchase_requests, read_topic_table, table_path
-from tests import reference_decoding as ref
+from tests import decoding_rules as ref
 from tests.helpers import as_multiset
 
 
