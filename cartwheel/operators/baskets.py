@@ -16,8 +16,10 @@ from cartwheel.operators.quality import valid_purchases
 
 DEFAULT_TOP_PAIRS = 10
 REPORT_TOP_PAIRS = 20
-# Baskets above this many products are paired by a salted self-join across tasks.
+# Baskets above this many products are paired by a salted self-join across tasks,
+# in buckets of this many anchor products.
 LARGE_BASKET = 1000
+ANCHOR_BUCKET = 128
 
 
 def pair_order() -> list:
@@ -56,7 +58,7 @@ def basket_pairs(baskets: DataFrame, split_above: int = LARGE_BASKET) -> DataFra
     sized = baskets.select("OrderId", "product_set", F.size("product_set").alias("_n"))
     small = sized.filter(F.col("_n") <= F.lit(split_above))
     large = sized.filter(F.col("_n") > F.lit(split_above))
-    return _generated_pairs(small).unionByName(_joined_pairs(large, split_above))
+    return _generated_pairs(small).unionByName(_joined_pairs(large, ANCHOR_BUCKET))
 
 
 def _generated_pairs(baskets: DataFrame) -> DataFrame:
@@ -70,11 +72,16 @@ def _joined_pairs(baskets: DataFrame, chunk: int) -> DataFrame:
 
     Each (order, bucket) join group holds about ``chunk`` anchors against the
     basket's n items, so the n(n-1)/2 pairs spread evenly over the buckets;
-    the replicated side holds n x n / chunk rows.
+    the replicated side holds n x n / chunk rows. The anchors are spread over
+    the session's shuffle partitions by an explicit repartition: the join's
+    inputs are small, and adaptive execution would otherwise merge them into
+    one task that emits every pair.
     """
     buckets = F.ceil(F.col("_n") / F.lit(chunk)).cast("int")
     items = baskets.select("OrderId", buckets.alias("_b"), F.posexplode("product_set").alias("_i", "_p"))
     anchors = items.select("OrderId", (F.col("_i") % F.col("_b")).alias("_salt"), "_i", F.col("_p").alias("ProductA"))
+    spread = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anchors = anchors.repartition(spread, "OrderId", "_salt")
     partners = items.select(
         "OrderId",
         F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt"),
