@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 FEATURE_COLUMNS = [("TotalSpending", "z_spending"), ("OrderCount", "z_orders")]
 DEFAULT_SEGMENTS = 3
 DEFAULT_SEED = 42
+# k-means keeps the old centre of a cluster that empties; such a run is re-seeded at most this often.
+MAX_RESEEDS = 4
+
+
+def _all_segments_used(labelled: DataFrame, vectors: DataFrame, k: int) -> bool:
+    """True when k clusters hold customers, or when there are fewer than k distinct points anyway."""
+    used = labelled.select("_cluster").distinct().limit(k).count()
+    if used >= k:
+        return True
+    return vectors.select("_features").distinct().limit(k).count() < k
 
 
 def standardize_features(features: DataFrame) -> DataFrame:
@@ -43,19 +53,25 @@ def segment_customers(
 
     k-means runs distributed on the z-scores until the centres stop moving
     (tolerance 0), so each customer ends nearest its own segment's centroid
-    and each centroid is the mean of its members. Segments are renumbered by
-    ascending mean TotalSpending; the renumbering table has k rows.
+    and each centroid is the mean of its members. A run that leaves a
+    cluster empty although there are k distinct points is re-seeded. Segments
+    are renumbered by ascending mean TotalSpending; the renumbering table has
+    k rows.
     """
     scored = standardize_features(features)
     vectors = VectorAssembler(inputCols=[t for _, t in FEATURE_COLUMNS], outputCol="_features").transform(scored)
     vectors = vectors.persist()
     try:
-        model = KMeans(
-            k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_cluster"
-        ).fit(vectors)
+        labelled = None
+        for attempt in range(MAX_RESEEDS + 1):
+            model = KMeans(
+                k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_cluster"
+            ).fit(vectors)
+            labelled = model.transform(vectors).select("UserId", "TotalSpending", "OrderCount", "_cluster")
+            if _all_segments_used(labelled, vectors, k):
+                break
     finally:
         vectors.unpersist()
-    labelled = model.transform(vectors).select("UserId", "TotalSpending", "OrderCount", "_cluster")
     means = labelled.groupBy("_cluster").agg(F.avg("TotalSpending").alias("_mean"))
     numbering = means.select(
         "_cluster", (F.dense_rank().over(Window.orderBy("_mean", "_cluster")) - 1).cast("int").alias("Segment")

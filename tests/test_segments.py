@@ -48,3 +48,10 @@ def test_segments_are_a_fixed_point(spark, sf001):
         spend.setdefault(r.Segment, []).append(r.TotalSpending)
     means = [sum(spend[s]) / len(spend[s]) for s in sorted(spend)]
     assert means == sorted(means)
+
+
+def test_fewer_distinct_points_than_segments(spark):
+    rows = [("a", 100.0, 1), ("b", 100.0, 1), ("c", 900.0, 9)]
+    labelled = {r.UserId: r.Segment for r in segments.segment_customers(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert labelled["a"] == labelled["b"] == 0
+    assert labelled["c"] == 1
