@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel import schemas
-from cartwheel.functions.decoding import decode_event_messages
 from cartwheel.operators import events
 from cartwheel.session import run_folder
 from cartwheel.sources.sinks import SnapshotTable
@@ -106,56 +105,28 @@ def approx_distinct_event_users(spark: SparkSession, root: str, out: str | None
     return target.current()
 
 
-def document_rows(records: DataFrame) -> DataFrame:
-    """Decoded event records as raw-log documents.
-
-    The document id is 24 hex digits: the broker second, then a hash of the
-    record's topic position, so a replayed record gets the same id.
-    """
-    decoded = decode_event_messages(records, keep=("topic", "msg_partition", "msg_offset", "msg_time"))
-    position = F.concat_ws(":", F.col("topic"), F.col("msg_partition").cast("string"), F.col("msg_offset").cast("string"))
-    doc_id = F.concat(
-        F.lpad(F.lower(F.hex(F.unix_seconds("msg_time"))), 8, "0"), F.substring(F.sha2(position, 256), 1, 16)
-    )
-    return decoded.select(
-        "malformed",
-        "msg_partition",
-        "msg_offset",
-        doc_id.alias("doc_id"),
-        *schemas.EVENT_COLUMNS,
-        F.current_timestamp().alias("ingested_at"),
-    )
-
-
 def event_count_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Drain new events into the raw log, recount the whole log, upsert and publish the counts.
 
-    The log is the stored event log plus the documents appended by drains;
-    records that are not JSON objects are written to a report instead. The
-    new counts become current only once their snapshot is complete.
+    The log is the stored event log plus the documents appended by drains
+    (``out``/log, keyed by micro-batch); records that are not JSON objects go
+    to ``out``/not_objects. The new counts become current only once their
+    snapshot is complete. With a fixed ``out`` the job is a scheduled refresh:
+    each run drains only what the checkpoint has not seen.
     """
     out = out or run_folder(spark, "event_count_refresh")
     stream = recorded_topic_stream(spark, table_path(root, "event_messages"))
-    batch_ids = event_streams.run_drain(stream, f"{out}/drained", f"{out}/_checkpoint")
-    drained = event_streams.read_drained(spark, f"{out}/drained", batch_ids)
-    topic_records = drained.withColumn("topic", F.lit("event_messages"))
-    docs = document_rows(topic_records).persist()
-    try:
-        docs.filter("malformed").select("msg_partition", "msg_offset", F.lit("not a JSON object").alias("reason")).write.mode(
-            "append"
-        ).parquet(f"{out}/not_objects")
-        docs.filter(~F.col("malformed")).select(*schemas.EVENT_DOCUMENT.fieldNames()).write.mode("append").parquet(
-            f"{out}/appended_log"
-        )
-    finally:
-        docs.unpersist()
-    log = read_event_log(spark, [table_path(root, "event_log"), f"{out}/appended_log"])
+    event_streams.run_log_append(stream, f"{out}/log", f"{out}/not_objects", f"{out}/_checkpoint")
+    stored = read_event_log(spark, table_path(root, "event_log"))
+    appended = read_zone(spark, f"{out}/log", schemas.EVENT_DOCUMENT)
+    log = stored.unionByName(appended.select(*schemas.EVENT_DOCUMENT.fieldNames()))
     target = SnapshotTable(spark, f"{out}/event_counts", schemas.EVENT_COUNT, base=table_path(root, "event_counts"))
     target.publish(events.upsert_event_counts(target.current(), events.user_event_counts(log)))
     return target.current()
 
 
 def not_object_report(spark: SparkSession, out: str) -> DataFrame:
+    """Records of an event_count_refresh run folder that were not JSON objects."""
     return read_parquet(spark, f"{out}/not_objects")
 
 

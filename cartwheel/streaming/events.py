@@ -93,6 +93,49 @@ def read_drained(spark: SparkSession, out: str, batch_ids: list[int]) -> DataFra
     return read_parquet(spark, out, drained).filter(F.col("batch_id").isin(batch_ids)).select(*DRAIN_COLUMNS)
 
 
+def document_rows(records: DataFrame, topic: str = "events") -> DataFrame:
+    """Decoded event records as raw-log documents, with ``malformed`` and the topic position.
+
+    The document id is 24 hex digits: the broker second, then a hash of the
+    record's topic position, so a replayed record gets the same id.
+    """
+    decoded = decode_event_messages(records, keep=("msg_partition", "msg_offset", "msg_time"))
+    position = F.concat_ws(":", F.lit(topic), F.col("msg_partition").cast("string"), F.col("msg_offset").cast("string"))
+    doc_id = F.concat(F.lpad(F.lower(F.hex(F.unix_seconds("msg_time"))), 8, "0"), F.substring(F.sha2(position, 256), 1, 16))
+    return decoded.select(
+        "malformed",
+        "msg_partition",
+        "msg_offset",
+        doc_id.alias("doc_id"),
+        *schemas.EVENT_COLUMNS,
+        F.current_timestamp().alias("ingested_at"),
+    )
+
+
+def run_log_append(records: DataFrame, log: str, report: str, checkpoint: str) -> list[int]:
+    """Append every new record that is a JSON object to the raw log; report the others. Then stop.
+
+    Both outputs are written per micro-batch under its id before Spark
+    commits the batch's offsets, so a crash never loses a drained record and
+    a replayed batch replaces its own output. Returns this run's batch ids.
+    """
+    seen: list[int] = []
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        docs = document_rows(batch).persist()
+        try:
+            write_batch(docs.filter(~F.col("malformed")).select(*schemas.EVENT_DOCUMENT.fieldNames()), log, batch_id)
+            bad = docs.filter("malformed").select("msg_partition", "msg_offset", F.lit("not a JSON object").alias("reason"))
+            write_batch(bad, report, batch_id)
+        finally:
+            docs.unpersist()
+        seen.append(int(batch_id))
+
+    query = records.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sorted(set(seen))
+
+
 def raw_log_rows(records: DataFrame) -> DataFrame:
     """Raw log rows: partition, offset, broker time, raw value and the decoded event columns."""
     return decode_event_messages(records, keep=("msg_partition", "msg_offset", "msg_time", "value"))

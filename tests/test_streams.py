@@ -216,3 +216,13 @@ def test_streamed_counts_equal_batch_under_any_split(spark, records, cuts):
     for key in records:
         expected[key] = expected.get(key, 0) + 1
     assert counts_of(target) == expected
+
+
+def test_refresh_reports_records_that_are_not_objects(spark, sf001):
+    out = run_folder(spark, "test_refresh")
+    first = stream_jobs.event_count_refresh(spark, sf001, out=out)
+    bad = stream_jobs.not_object_report(spark, out).count()
+    decoded = decode_event_messages(read_topic_table(spark, table_path(sf001, "event_messages")))
+    assert bad == decoded.filter("malformed").count()
+    again = stream_jobs.event_count_refresh(spark, sf001, out=out)
+    assert as_multiset(again.collect()) == as_multiset(first.collect())
