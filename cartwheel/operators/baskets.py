@@ -75,7 +75,9 @@ def _joined_pairs(baskets: DataFrame, chunk: int) -> DataFrame:
     the replicated side holds n x n / chunk rows. The anchors are spread over
     the session's shuffle partitions by an explicit repartition: the join's
     inputs are small, and adaptive execution would otherwise merge them into
-    one task that emits every pair.
+    one task that emits every pair. The join is forced to sort-merge: the
+    replicated side grows with n squared, which size estimates of generated
+    rows do not show, so it must never be broadcast.
     """
     buckets = F.ceil(F.col("_n") / F.lit(chunk)).cast("int")
     items = baskets.select("OrderId", buckets.alias("_b"), F.posexplode("product_set").alias("_i", "_p"))
@@ -88,7 +90,7 @@ def _joined_pairs(baskets: DataFrame, chunk: int) -> DataFrame:
         F.col("_i").alias("_j"),
         F.col("_p").alias("ProductB"),
     )
-    joined = anchors.join(partners, ["OrderId", "_salt"]).filter(F.col("_i") < F.col("_j"))
+    joined = anchors.join(partners.hint("merge"), ["OrderId", "_salt"]).filter(F.col("_i") < F.col("_j"))
     return joined.select("OrderId", "ProductA", "ProductB")
 
 
