@@ -40,8 +40,19 @@ def write_batches(df: DataFrame, zone: str) -> None:
 
 
 def write_batch(df: DataFrame, zone: str, batch_id: int) -> None:
-    """Write one micro-batch into ``zone`` under ``batch_id``, replacing what that batch stored before."""
-    write_batches(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), zone)
+    """Write one micro-batch into ``zone`` under ``batch_id``, replacing what that batch stored before.
+
+    Every row has the same batch id, so each task writes its own file of the
+    one partition directly, with no shuffle. An empty frame creates no
+    partition: a batch without rows stores nothing.
+    """
+    (
+        df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(zone)
+    )
 
 
 def deliver_best_effort(payloads: DataFrame, deliver: Callable[[str], object], column: str = "payload") -> None:

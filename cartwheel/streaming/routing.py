@@ -23,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwheel import schemas
 from cartwheel.functions.decoding import decode_purchase_messages
 from cartwheel.functions.purchases import DEFAULT_ALERT_THRESHOLD, is_high_value, is_valid_purchase
-from cartwheel.operators.quality import alert_payload, batch_metrics
+from cartwheel.operators.quality import alert_payload
 from cartwheel.sources.sinks import deliver_best_effort, write_batch
-from cartwheel.sources.tables import read_parquet, read_zone
+from cartwheel.sources.tables import read_zone
 
 OUTBOX = T.StructType(
     [
@@ -84,31 +84,37 @@ def route_batch(
 ) -> None:
     """Process one micro-batch of topic records; an empty batch writes nothing.
 
-    The decoded batch is persisted once and reused by the five outputs. The
-    counts are one aggregate row, read back to decide which zones to touch.
+    The decoded batch is persisted once and feeds the four outputs. Each
+    output is written under the batch id only where it has rows. The counts
+    row takes its distinct-invalid count from the quarantine set as a scalar
+    subquery, so nothing is collected to the driver.
     """
+    if batch.isEmpty():
+        return
     decoded = decode_purchase_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    invalid = None
     try:
-        counts = batch_metrics(decoded.drop("msg_partition", "msg_offset").withColumn("batch_id", F.lit(0)), threshold)
-        row = counts.collect()
-        if not row or row[0]["n_raw"] == 0:
-            return
-        stats = row[0]
         valid = is_valid_purchase()
-        if stats["n_valid"]:
-            write_batch(decoded.filter(valid).select(*schemas.PURCHASE_COLUMNS), zones.valid, batch_id)
-        if stats["n_invalid"]:
-            write_batch(decoded.filter(~valid).select(*schemas.PURCHASE_COLUMNS).distinct(), zones.invalid, batch_id)
-        if stats["n_high_value"]:
-            alerts = decoded.filter(valid & is_high_value(threshold)).select(
-                "msg_partition", "msg_offset", "OrderId", alert_payload().alias("payload")
-            )
-            write_batch(alerts, zones.outbox, batch_id)
-        write_batch(counts.drop("batch_id"), zones.metrics, batch_id)
+        write_batch(decoded.filter(valid).select(*schemas.PURCHASE_COLUMNS), zones.valid, batch_id)
+        invalid = decoded.filter(~valid).select(*schemas.PURCHASE_COLUMNS).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        write_batch(invalid, zones.invalid, batch_id)
+        alerts = decoded.filter(valid & is_high_value(threshold)).select(
+            "msg_partition", "msg_offset", "OrderId", alert_payload().alias("payload")
+        )
+        write_batch(alerts, zones.outbox, batch_id)
+        counts = decoded.agg(
+            F.count(F.lit(1)).alias("n_raw"),
+            F.count_if(valid).alias("n_valid"),
+            invalid.agg(F.count(F.lit(1))).scalar().alias("n_invalid"),
+            F.count_if(valid & is_high_value(threshold)).alias("n_high_value"),
+        )
+        write_batch(counts, zones.metrics, batch_id)
     finally:
         decoded.unpersist()
-    if deliver is not None and stats["n_high_value"]:
-        written = read_parquet(batch.sparkSession, zones.outbox, OUTBOX).filter(F.col("batch_id") == F.lit(batch_id))
+        if invalid is not None:
+            invalid.unpersist()
+    if deliver is not None:
+        written = read_zone(batch.sparkSession, zones.outbox, OUTBOX).filter(F.col("batch_id") == F.lit(batch_id))
         deliver_best_effort(written, deliver)
 
 
