@@ -18,16 +18,22 @@ def is_valid_purchase() -> Column:
     """Two-valued lake rule: ids and total present, total positive.
 
     Empty strings pass and nothing else is checked. Spark orders NaN above
-    every number, so a NaN total is valid. The predicate never yields null,
-    so its negation keeps all-null rows on the invalid side.
+    every number, so a NaN total is valid. The predicate never yields null (a
+    null total fails its presence test, and false AND null is false), so its
+    negation keeps all-null rows on the invalid side.
+
+    The null checks are pushed into the Parquet scan. The positivity test is
+    written with an explicit NaN case so that it stays a row-level filter:
+    row-group statistics may leave NaN out of their min/max and must not be
+    used to skip a group holding a valid NaN total.
     """
-    return F.coalesce(
+    total = F.col("TotalPrice")
+    return (
         F.col("SessionId").isNotNull()
         & F.col("UserId").isNotNull()
         & F.col("OrderId").isNotNull()
-        & F.col("TotalPrice").isNotNull()
-        & (F.col("TotalPrice") > F.lit(0.0)),
-        F.lit(False),
+        & total.isNotNull()
+        & ((total > F.lit(0.0)) | F.isnan(total))
     )
 
 

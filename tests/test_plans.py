@@ -7,6 +7,7 @@ from cartwheel.plans import event_jobs, lake_jobs
 
 
 def plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -30,11 +31,11 @@ def test_decoding_stays_in_the_jvm(spark, sf001, name):
 
 def test_time_window_is_pushed_to_the_scan(spark, sf001):
     text = plan(lake_jobs.recent_orders(spark, sf001))
-    assert "PushedFilters: [IsNotNull(TimeStamp), GreaterThanOrEqual(TimeStamp" in text
+    pushed = text[text.index("PushedFilters"):].split("]")[0]
+    assert "GreaterThanOrEqual(TimeStamp" in pushed and "LessThanOrEqual(TimeStamp" in pushed
 
 
 def test_line_fields_are_pruned(spark, sf001):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     text = plan(lake_jobs.line_items(spark, sf001))
     read_schema = text[text.index("ReadSchema"):].split("\n")[0]
     assert "ItemDiscount" not in read_schema and "ItemPrice" in read_schema
@@ -48,3 +49,10 @@ def test_rankings_are_top_k(spark, sf001):
 def test_quarantine_is_a_filter_and_distinct(spark, sf001):
     text = plan(lake_jobs.invalid_purchases(spark, sf001))
     assert "HashAggregate" in text and "Join" not in text
+
+
+def test_validity_null_checks_are_pushed_but_not_positivity(spark, sf001):
+    text = plan(lake_jobs.valid_purchases(spark, sf001))
+    pushed = text[text.index("PushedFilters"):].split("]")[0]
+    assert "IsNotNull(SessionId)" in pushed and "IsNotNull(TotalPrice)" in pushed
+    assert "GreaterThan(TotalPrice" not in pushed
