@@ -15,6 +15,8 @@ from cartwheel import schemas
 from cartwheel.functions.times import parse_iso_timestamp
 
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+# Tokens the lenient JSON reader accepts but a strict scan rejects.
+_LENIENT_TOKENS = "NaN|Infinity|INF|'"
 
 # Purchases are read with TimeStamp as text first, then parsed by the strict ISO rule.
 _PURCHASE_WIRE = T.StructType(
@@ -31,8 +33,16 @@ def message_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (not an array, scalar, or truncated text)."""
-    return F.coalesce(F.from_json(text, "map<string,string>", _JSON_OPTIONS).isNotNull(), F.lit(False))
+    """True when the text is one JSON object (not an array, scalar, or truncated text).
+
+    A scan of the top-level keys settles almost every record. That scan is
+    stricter than the JSON reader in two ways only, bare NaN/Infinity tokens
+    and single-quoted strings, so texts holding those are settled by a full
+    lenient parse instead.
+    """
+    strict = F.json_object_keys(text).isNotNull()
+    lenient = text.rlike(_LENIENT_TOKENS) & F.from_json(text, "map<string,string>", _JSON_OPTIONS).isNotNull()
+    return F.coalesce(strict | lenient, F.lit(False))
 
 
 def decode_purchase(text: Column) -> Column:

@@ -2,10 +2,12 @@
 
 import pytest
 
+from cartwheel.functions.decoding import decode_event_messages
 from cartwheel.plans import event_jobs
 from cartwheel.sources.tables import read_purchase_requests, read_topic_table, table_path
 from tests import decoding_rules as ref
 from tests.helpers import as_multiset
+from tests.literal import topic
 
 
 def _records(spark, root, table):
@@ -58,3 +60,11 @@ def test_request_fanout_matches_rules(spark, scale, request):
         rows = ref.fanout_request(r["body"])
         expected += [(r["request_id"],) + row for row in rows or []]
     assert as_multiset(got) == as_multiset(expected)
+
+
+def test_object_test_accepts_what_the_reader_accepts(spark):
+    # Made-up bodies: lenient tokens, single quotes, non-objects and truncation.
+    bodies = ['{"UserId":"u","Attributes":{"Price":NaN}}', "{'UserId':'u'}", '{"a":Infinity}', "[1]", '"x"', "{trunc", "", None, "{}"]
+    rows = decode_event_messages(topic(spark, bodies)).orderBy("msg_offset").collect()
+    assert [r.malformed for r in rows] == [False, False, False, True, True, True, True, True, False]
+    assert rows[1].UserId == "u"
