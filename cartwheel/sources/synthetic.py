@@ -62,9 +62,18 @@ def _choice(values: list[str], index: Column) -> Column:
 
 
 def _time_text(seed: int, start: dt.datetime, end: dt.datetime, row: Column, name: str) -> Column:
-    span = (end - start).total_seconds()
-    seconds = F.lit(start.replace(tzinfo=dt.timezone.utc).timestamp()) + F.floor(uniform(seed, row, name) * F.lit(span))
-    return F.date_format(F.timestamp_seconds(seconds.cast("long")), "yyyy-MM-dd'T'HH:mm:ss")
+    """ISO text (no offset, UTC) of a second drawn in [start, end), built from day arithmetic.
+
+    Dates carry no time zone, so the text is the same in any session zone.
+    """
+    span = int((end - start).total_seconds())
+    base = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
+    seconds = (F.lit(base) + F.floor(uniform(seed, row, name) * F.lit(span))).cast("long")
+    day = F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(seconds / F.lit(86400)).cast("int"))
+    clock = F.pmod(seconds, F.lit(86400))
+    parts = [F.floor(clock / F.lit(3600)), F.floor(F.pmod(clock, F.lit(3600)) / F.lit(60)), F.pmod(clock, F.lit(60))]
+    hms = F.concat_ws(":", *[F.lpad(p.cast("int").cast("string"), 2, "0") for p in parts])
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T"), hms)
 
 
 def generate_events(

@@ -93,3 +93,21 @@ def test_quarantine_reasons(batch):
     assert got == [
         (1, "TotalPrice not positive", 1), (1, "malformed", 2), (1, "missing SessionId", 2), (1, "missing TotalPrice", 1)
     ]
+
+
+def test_times_ignore_the_session_zone(spark):
+    def micros():
+        decoded = decode_purchase_messages(topic(spark, PURCHASE_BATCH))
+        return sorted(r.t for r in decoded.select(F.unix_micros("TimeStamp").alias("t")).collect() if r.t is not None)
+
+    def recent():
+        decoded = decode_purchase_messages(topic(spark, PURCHASE_BATCH)).drop("msg_partition", "msg_offset")
+        return sales.recent_orders(decoded.withColumn("batch_id", F.lit(1).cast("bigint")), AS_OF).count()
+
+    in_utc, recent_utc = micros(), recent()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert micros() == in_utc
+        assert recent() == recent_utc == 4
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -44,3 +44,14 @@ def test_generated_messages_decode(spark):
     assert decoded.filter(is_valid_purchase() & F.col("TimeStamp").isNotNull()).count() == 200
     events = decode_event_messages(synthetic.as_messages(synthetic.generate_events(spark, 200), "events"))
     assert events.filter(~F.col("malformed") & F.col("Attributes.Price").isNotNull()).count() == 200
+
+
+def test_generated_times_ignore_the_session_zone(spark):
+    utc = [r.TimeStamp for r in synthetic.generate_events(spark, 50).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = [r.TimeStamp for r in synthetic.generate_events(spark, 50).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == elsewhere
+    assert all(len(t) == 19 and t[10] == "T" for t in utc)
