@@ -15,6 +15,9 @@ from cartwheel import schemas
 from cartwheel.functions.times import parse_iso_timestamp
 
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+# The reader fills this column whenever a record did not parse cleanly.
+_CORRUPT = "_corrupt_record"
+_GUARDED_OPTIONS = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}
 # Tokens the lenient JSON reader accepts but a strict scan rejects.
 _LENIENT_TOKENS = "NaN|Infinity|INF|'"
 
@@ -24,7 +27,9 @@ _PURCHASE_WIRE = T.StructType(
         T.StructField(f.name, T.StringType()) if f.name == "TimeStamp" else f
         for f in schemas.PURCHASE.fields
     ]
+    + [T.StructField(_CORRUPT, T.StringType())]
 )
+_EVENT_WIRE = T.StructType(schemas.EVENT.fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
 def message_text(value: Column) -> Column:
@@ -32,6 +37,11 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Raw readings used for the second look: field texts exactly as the reader sees them.
+_RAW_PURCHASE = "struct<TotalPrice:string,Products:array<string>>"
+_RAW_AMOUNTS = "struct<Products:array<struct<ItemPrice:string,ItemDiscount:string>>>"
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (not an array, scalar, or truncated text).
 
@@ -45,30 +55,97 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(strict | lenient, F.lit(False))
 
 
+def _parsed_object(text: Column, wire: Column) -> Column:
+    """True when ``wire`` (a guarded reading of ``text``) comes from one JSON object.
+
+    A clean parse is an object; only records the reader flagged (a wrong
+    field type, truncation, a non-object) are checked again. Truncated text
+    can otherwise leave the fields read before the break.
+    """
+    return wire.isNotNull() & (wire[_CORRUPT].isNull() | is_json_object(text))
+
+
 def decode_purchase(text: Column) -> Column:
     """Purchase struct from JSON text; every field is null when the text is not one JSON object.
 
     Text fields take a JSON string, or the JSON text of another value;
-    doubles take a number or the bare token NaN; ItemCount takes an integer
-    within 32 bits; TimeStamp takes ISO-8601 text (UTC when no offset).
-    The text is parsed once: Spark's reader already yields all-null fields
-    for arrays, scalars and truncated text, as for an object with none of
-    the fields.
+    doubles take a number or the bare token NaN (a quoted number is null);
+    ItemCount takes an integer within 32 bits; TimeStamp takes ISO-8601 text
+    (UTC when no offset). Products keeps one element per entry: an entry
+    that is not an object is a null element.
+
+    Clean records are parsed once. Rare cases get a second look, only on the
+    rows that need it: records the reader flagged are checked to be one JSON
+    object; a Products list the reader dropped whole because an entry is not
+    an object is rebuilt from the raw entry texts; NaN or infinite amounts,
+    which the reader also takes from quoted strings, are checked against the
+    raw field text.
     """
-    wire = F.from_json(text, _PURCHASE_WIRE, _JSON_OPTIONS)
-    fields = [
-        parse_iso_timestamp(wire["TimeStamp"]).alias("TimeStamp") if name == "TimeStamp" else wire[name].alias(name)
-        for name in schemas.PURCHASE_COLUMNS
-    ]
-    return F.struct(*fields)
+    wire = F.from_json(text, _PURCHASE_WIRE, _GUARDED_OPTIONS)
+    raw = F.from_json(text, _RAW_PURCHASE, _JSON_OPTIONS)
+    total = wire["TotalPrice"]
+    total = F.when(_special(total), _from_bare_token(total, raw["TotalPrice"])).otherwise(total)
+    products = wire["Products"]
+    needs_look = products.isNull() | F.exists(
+        products, lambda p: _special(p["ItemPrice"]) | _special(p["ItemDiscount"])
+    )
+    products = F.when(needs_look & raw["Products"].isNotNull(), _products_from_raw(text, raw["Products"])).otherwise(products)
+    fields = {
+        "TimeStamp": parse_iso_timestamp(wire["TimeStamp"]),
+        "TotalPrice": total,
+        "Products": products,
+    }
+    decoded = F.struct(*[fields.get(name, wire[name]).alias(name) for name in schemas.PURCHASE_COLUMNS])
+    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.PURCHASE.fields])
+    return F.when(_parsed_object(text, wire), decoded).otherwise(nulls)
+
+
+def _special(value: Column) -> Column:
+    return F.coalesce(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(False))
+
+
+def _from_bare_token(value: Column, raw_text: Column) -> Column:
+    """Keep a NaN or infinite reading only when it came from a bare token.
+
+    The raw text of a bare NaN token is written back quoted ("NaN"), while a
+    quoted string comes back without quotes; the latter is a quoted number.
+    """
+    quoted_string = raw_text.isNotNull() & ~raw_text.startswith('"')
+    return F.when(quoted_string, F.lit(None).cast("double")).otherwise(value)
+
+
+def _products_from_raw(text: Column, entries: Column) -> Column:
+    """Products rebuilt entry by entry from the raw entry texts; entries that are not objects are null."""
+    amounts = F.from_json(text, _RAW_AMOUNTS, _JSON_OPTIONS)["Products"]
+
+    def entry(e: Column, i: Column) -> Column:
+        p = F.from_json(e, schemas.PRODUCT, _JSON_OPTIONS)
+        raw_amount = amounts[i]
+        price = F.when(_special(p["ItemPrice"]), _from_bare_token(p["ItemPrice"], raw_amount["ItemPrice"])).otherwise(
+            p["ItemPrice"]
+        )
+        discount = F.when(
+            _special(p["ItemDiscount"]), _from_bare_token(p["ItemDiscount"], raw_amount["ItemDiscount"])
+        ).otherwise(p["ItemDiscount"])
+        product = F.struct(
+            p["ProductId"].alias("ProductId"),
+            p["ItemCount"].alias("ItemCount"),
+            price.alias("ItemPrice"),
+            discount.alias("ItemDiscount"),
+        )
+        return F.when(is_json_object(e), product)
+
+    return F.transform(entries, entry)
 
 
 def decode_event(text: Column) -> Column:
     """Event struct from JSON text; null when the text is not one JSON object.
 
-    TimeStamp stays text; Price and Discount take JSON numbers only.
+    TimeStamp stays text; Price and Discount take JSON numbers only. Clean
+    records are parsed once; flagged ones are checked to be one JSON object.
     """
-    return F.when(is_json_object(text), F.from_json(text, schemas.EVENT, _JSON_OPTIONS))
+    wire = F.from_json(text, _EVENT_WIRE, _GUARDED_OPTIONS)
+    return F.when(_parsed_object(text, wire), F.struct(*[wire[c].alias(c) for c in schemas.EVENT_COLUMNS]))
 
 
 def decode_purchase_messages(messages, keep=("msg_partition", "msg_offset")):

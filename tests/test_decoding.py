@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartwheel.functions.decoding import decode_event_messages
+from cartwheel.functions.decoding import decode_event_messages, decode_purchase_messages
 from cartwheel.plans import event_jobs
 from cartwheel.sources.tables import read_purchase_requests, read_topic_table, table_path
 from tests import decoding_rules as ref
@@ -68,3 +68,24 @@ def test_object_test_accepts_what_the_reader_accepts(spark):
     rows = decode_event_messages(topic(spark, bodies)).orderBy("msg_offset").collect()
     assert [r.malformed for r in rows] == [False, False, False, True, True, True, True, True, False]
     assert rows[1].UserId == "u"
+
+
+# Made-up purchase bodies: wrong container types, non-object entries, quoted and bare special numbers.
+EDGE_PURCHASES = [
+    '{"Products":{"ProductId":"a"}}',
+    '{"Products":[1,"x",null,{"ProductId":"p","ItemCount":true}]}',
+    '{"TotalPrice":true,"OrderId":false}',
+    '{"TotalPrice":1e400,"Products":[{"ItemCount":-2147483648,"ItemPrice":-0.0}]}',
+    '{"TotalPrice":"NaN","Products":[{"ItemPrice":NaN,"ItemDiscount":"Infinity"},{"ItemPrice":"NaN","ItemDiscount":1}]}',
+    '{"TotalPrice":NaN,"Products":[{"ProductId":"q","ItemPrice":Infinity}]}',
+    '{"TimeStamp":"2026-05-23T05:36:18.123456789+14:00"}',
+    '{"TimeStamp":"2026-5-23T05:36:18"}',
+    '{"TimeStamp":"2026-05-23T24:00:00"}',
+    '{"SessionId":"s","TotalPrice":5.0,"Products":[{"ProductId":"a","ItemCount":1},{"Produ',
+]
+
+
+def test_purchase_edge_cases_match_rules(spark):
+    got = decode_purchase_messages(topic(spark, EDGE_PURCHASES)).orderBy("msg_offset").collect()
+    expected = [(0, i) + ref.decode_purchase(v.encode()) for i, v in enumerate(EDGE_PURCHASES)]
+    assert as_multiset(got) == as_multiset(expected)
