@@ -11,15 +11,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC times, adaptive execution with skew
-# handling, and no web UI.
+# Recommended settings: UTC times, adaptive execution with skew handling,
+# microsecond timestamps in Parquet (pushed-down time filters), the RocksDB
+# state store for the all-time counting streams, and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
