@@ -56,3 +56,27 @@ def test_validity_null_checks_are_pushed_but_not_positivity(spark, sf001):
     pushed = text[text.index("PushedFilters"):].split("]")[0]
     assert "IsNotNull(SessionId)" in pushed and "IsNotNull(TotalPrice)" in pushed
     assert "GreaterThan(TotalPrice" not in pushed
+
+
+@pytest.mark.parametrize("module,name", [
+    (lake_jobs, "customer_product_counts"), (lake_jobs, "product_sales"), (lake_jobs, "pair_counts"),
+    (lake_jobs, "order_baskets"), (lake_jobs, "invalid_purchases"), (event_jobs, "user_event_counts"),
+])
+def test_hot_keys_fold_before_the_shuffle(spark, sf001, module, name):
+    text = plan(getattr(module, name)(spark, sf001))
+    # A map-side level below the exchange and a final level above it.
+    assert text.count("HashAggregate(") >= 2
+
+
+LAKE_AND_EVENT_JOBS = [
+    (lake_jobs, n) for n in (
+        "basket_pairs", "pair_counts", "approx_pair_counts", "payment_share_by_line", "standardize_features",
+        "batch_metrics", "quarantine_reasons", "multi_repeat_customers", "approx_top_products",
+    )
+] + [(event_jobs, n) for n in ("event_counts_upsert", "event_count_drift", "purchase_request_fanout")]
+
+
+@pytest.mark.parametrize("module,name", LAKE_AND_EVENT_JOBS, ids=[n for _, n in LAKE_AND_EVENT_JOBS])
+def test_no_cross_joins(spark, sf001, module, name):
+    text = plan(getattr(module, name)(spark, sf001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
