@@ -60,18 +60,15 @@ def segment_customers(
     """
     scored = standardize_features(features)
     vectors = VectorAssembler(inputCols=[t for _, t in FEATURE_COLUMNS], outputCol="_features").transform(scored)
-    vectors = vectors.persist()
-    try:
-        labelled = None
-        for attempt in range(MAX_RESEEDS + 1):
-            model = KMeans(
-                k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_cluster"
-            ).fit(vectors)
-            labelled = model.transform(vectors).select("UserId", "TotalSpending", "OrderCount", "_cluster")
-            if _all_segments_used(labelled, vectors, k):
-                break
-    finally:
-        vectors.unpersist()
+    labelled = None
+    for attempt in range(MAX_RESEEDS + 1):
+        # KMeans persists its own input rows, taken from the adaptive plan with its coalesced partitions.
+        model = KMeans(
+            k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_cluster"
+        ).fit(vectors)
+        labelled = model.transform(vectors).select("UserId", "TotalSpending", "OrderCount", "_cluster")
+        if _all_segments_used(labelled, vectors, k):
+            break
     means = labelled.groupBy("_cluster").agg(F.avg("TotalSpending").alias("_mean"))
     numbering = means.select(
         "_cluster", (F.dense_rank().over(Window.orderBy("_mean", "_cluster")) - 1).cast("int").alias("Segment")
