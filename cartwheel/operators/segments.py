@@ -23,6 +23,17 @@ def _all_segments_used(labelled: DataFrame, vectors: DataFrame, k: int) -> bool:
     return vectors.select("_features").distinct().limit(k).count() < k
 
 
+def _one_segment_per_point(scored: DataFrame, points: DataFrame) -> DataFrame:
+    """With at most k distinct points, each point is its own segment (a trivial fixed point).
+
+    Equal z_spending means equal spending, so ordering the points by it numbers
+    the segments by spending; the numbering table has at most k rows.
+    """
+    keys = [t for _, t in FEATURE_COLUMNS]
+    numbering = points.select(*keys, (F.dense_rank().over(Window.orderBy(*keys)) - 1).cast("int").alias("Segment"))
+    return scored.join(F.broadcast(numbering), keys).select("UserId", "TotalSpending", "OrderCount", "Segment")
+
+
 def standardize_features(features: DataFrame) -> DataFrame:
     """Add ``z_spending`` and ``z_orders``: (x - mean) / population standard deviation.
 
@@ -56,9 +67,13 @@ def segment_customers(
     and each centroid is the mean of its members. A run that leaves a
     cluster empty although there are k distinct points is re-seeded. Segments
     are renumbered by ascending mean TotalSpending; the renumbering table has
-    k rows.
+    k rows. With at most k distinct customers (none included), each distinct
+    point is a segment of its own and k-means is not run.
     """
     scored = standardize_features(features)
+    points = scored.select(*[t for _, t in FEATURE_COLUMNS]).distinct()
+    if points.limit(k + 1).count() <= k:
+        return _one_segment_per_point(scored, points)
     vectors = VectorAssembler(inputCols=[t for _, t in FEATURE_COLUMNS], outputCol="_features").transform(scored)
     labelled = None
     for attempt in range(MAX_RESEEDS + 1):

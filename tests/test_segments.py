@@ -55,3 +55,10 @@ def test_fewer_distinct_points_than_segments(spark):
     labelled = {r.UserId: r.Segment for r in segments.segment_customers(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert labelled["a"] == labelled["b"] == 0
     assert labelled["c"] == 1
+
+
+def test_no_customers_and_one_customer(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert segments.segment_customers(empty).collect() == []
+    one = segments.segment_customers(spark.createDataFrame([("a", 1.0, 1)], SCHEMA)).collect()
+    assert [(r.UserId, r.Segment) for r in one] == [("a", 0)]
