@@ -104,15 +104,14 @@ class SnapshotTable:
         self.base = base
 
     def versions(self) -> list[str]:
-        """Complete versions, oldest first."""
+        """Complete versions, oldest first, from one glob for their ``_SUCCESS`` markers."""
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/v-*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern)
+        if found is None:
             return []
-        names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
-        complete = [n for n in names if n.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{n}/_SUCCESS"))]
-        return sorted(complete)
+        return sorted(status.getPath().getParent().getName() for status in found)
 
     def current_version(self) -> str | None:
         found = self.versions()
