@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import packing, token_files
+from cartwheel.llm import packing, quality_classifier, quality_rules, token_files
 from cartwheel.session import run_folder
 from cartwheel.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
+#: Score from which a document counts as good.
+GOOD_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def fold(folds: int) -> Column:
+    """The fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
+
+
 def tokenizer_file() -> str:
     """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -36,3 +43,17 @@ def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "token_files")
     corpus = token_files.write_token_files(read_table(spark, root, "documents"), folder, tokenizer_file(), END_ID)
     return token_files.token_file_digests(spark, corpus)
+
+
+def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repetition counts of all documents, and which of them the quality rules keep."""
+    verdicts = quality_rules.apply_rules(read_table(spark, root, "documents"))
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")
+    return verdicts.select(*columns)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of all documents, learnt from the labels of three folds of four."""
+    held_out = fold(4) == 2
+    scores = quality_classifier.score(read_table(spark, root, "documents"), read_table(spark, root, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
