@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import packing, quality_classifier, quality_rules, token_files
+from cartwheel.llm import language_id, packing, quality_classifier, quality_rules, token_files
 from cartwheel.session import run_folder
 from cartwheel.sources.tables import table_path
 
@@ -57,3 +57,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold(4) == 2
     scores = quality_classifier.score(read_table(spark, root, "documents"), read_table(spark, root, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of all documents, learnt from the stated languages of two folds of three."""
+    docs, held_out = read_table(spark, root, "documents"), fold(3) == 1
+    found = language_id.identify(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
