@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import language_id, packing, quality_classifier, quality_rules, token_files
+from cartwheel.llm import language_id, near_duplicates, packing, quality_classifier, quality_rules, token_files
 from cartwheel.session import run_folder
 from cartwheel.sources.tables import table_path
 
@@ -64,3 +64,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = read_table(spark, root, "documents"), fold(3) == 1
     found = language_id.identify(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class of all documents."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, root, "documents"))
