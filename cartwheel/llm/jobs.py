@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import language_id, near_duplicates, packing, quality_classifier, quality_rules, token_files
+from cartwheel.llm import decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, token_files
 from cartwheel.session import run_folder
 from cartwheel.sources.tables import table_path
 
@@ -69,3 +69,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of all documents."""
     return near_duplicates.near_duplicate_classes(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in all documents, word for word or with other values."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
