@@ -34,7 +34,7 @@ def new_file(folder: str, stem: str, ending: str):
     system, path = located(folder)
     system.create_dir(path, recursive=True)
     name = f"{stem}-{uuid.uuid4().hex}.{ending}"
-    return f"{folder}/{name}", system.open_output_stream(f"{path}/{name}")
+    return f"{folder}/{name}", system.open_output_stream(f"{path}/{name}", compression=None)
 
 
 def mapped(path: str, dtype: str) -> np.ndarray:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, token_files
+from cartwheel.llm import decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, token_files, warc
 from cartwheel.session import run_folder
 from cartwheel.sources.tables import table_path
 
@@ -74,3 +75,10 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in all documents, word for word or with other values."""
     return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and read them back: size, digest and kind of each record."""
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    files = warc.write_archives(read_table(spark, root, "pages"), run_folder(spark, "archives"), date)
+    return warc.read_archives(spark, files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
