@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, token_files, warc
+from cartwheel.llm import decontamination, html_text, language_id, near_duplicates, packing, quality_classifier, quality_rules, token_files, warc
 from cartwheel.session import run_folder
 from cartwheel.sources.tables import table_path
 
@@ -82,3 +82,8 @@ def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     files = warc.write_archives(read_table(spark, root, "pages"), run_folder(spark, "archives"), date)
     return warc.read_archives(spark, files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of all pages."""
+    return html_text.extract(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -254,3 +254,21 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
+
+
+def keep_known(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are accepted as text of a known language.
+
+    Without any labelled text there is nothing to judge by, and all rows stay.
+    """
+    model = fit(labelled)
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Identifier(*shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(found.predict(batch["text"])[2]))
+
+    return docs.mapInArrow(keep, docs.schema)

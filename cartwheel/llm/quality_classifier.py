@@ -187,16 +187,23 @@ def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED, seed: int = 7) ->
     return fitted._replace(knots=knots, values=values)
 
 
+def learn(statistics: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> Classifier:
+    """Fit to the ``quality`` (0 or 1) that ``labels`` gives to some documents of ``statistics``.
+
+    ``learn_from`` restricts the labels used, by a condition on doc_id.
+    """
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
+    known = known if learn_from is None else known.where(learn_from)
+    return fit(statistics.join(known, "doc_id"))
+
+
 def score(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
     """doc_id and ``score``, the probability of good quality, of every document.
 
-    ``labels`` has doc_id and quality (0 or 1); ``learn_from`` restricts the
-    labels used, by a condition on doc_id. Each text is read once.
+    Each text is read once. See ``learn`` for the labels.
     """
     statistics = store(document_statistics(docs), "quality_classifier")
-    known = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
-    known = known if learn_from is None else known.where(learn_from)
-    model = docs.sparkSession.sparkContext.broadcast(tuple(fit(statistics.join(known, "doc_id"))))
+    model = docs.sparkSession.sparkContext.broadcast(tuple(learn(statistics, labels, learn_from)))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = Classifier(*model.value)
@@ -206,3 +213,18 @@ def score(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return statistics.mapInArrow(apply, f"doc_id {kind}, score double")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
+    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    model = docs.sparkSession.sparkContext.broadcast(tuple(learn(store(document_statistics(labelled), "quality_classifier"), labels)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = Classifier(*model.value)
+        for batch in batches:
+            for block in T.blocks(batch["text"]):
+                good = fitted.score(block_statistics(block).astype(np.float32)) >= least
+                yield batch.slice(block.first, len(good)).filter(pa.array(good))
+
+    return docs.mapInArrow(keep, docs.schema)
