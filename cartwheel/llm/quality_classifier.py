@@ -42,6 +42,9 @@ for _row, _bytes in zip(_MEMBERS, _CLASSES.values()):
     _row[_bytes] = True
 
 
+N_STATISTICS = len(_CLASSES) + 9
+
+
 def block_statistics(block: T.Block) -> np.ndarray:
     """One row of statistics for every text of a block; texts without words get zeros."""
     found, lines = T.words(block), T.words(block, T.LINE_BREAK)
@@ -149,13 +152,13 @@ def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED, seed: int = 7) ->
     size, good = labelled.agg(F.count("*"), F.sum("label")).first()
     if not size or good in (0, size):
         share = 0.5 if not size else good / size
-        none = np.zeros(1)
-        return Classifier(none, none + 1, np.zeros((1, 1)), none, np.zeros(2), np.array([0.0]), np.array([float(share)]))
+        nothing = np.zeros(N_STATISTICS)
+        return Classifier(nothing, nothing + 1, nothing[:, None], np.zeros(1), np.zeros(2), np.zeros(1), np.array([float(share)]))
     dice = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     kept = min(1.0, max_labelled / size)
     sample = labelled.where(dice < kept).withColumn("fits", dice < 0.75 * kept).coalesce(PARTS)
 
-    width = labelled.select(F.size("statistics")).first()[0]
+    width = N_STATISTICS
     moments = sample.select([F.avg(F.col("statistics")[i]) for i in range(width)] + [F.stddev_pop(F.col("statistics")[i]) for i in range(width)]).first()
     centre, scale = np.array(moments[:width], float), np.maximum(np.array(moments[width:], float), 0.02)
     random = np.random.default_rng(seed)

@@ -28,6 +28,9 @@ from cartwheel.llm.tokenization import encoder
 
 SHARD_SCHEMA = "first_doc long, tokens string, offsets string, documents string, n_docs long, n_tokens long, dtype string"
 
+#: Stands in the files for a document that has no id.
+NO_ID = -(1 << 63)
+
 
 class Corpus(NamedTuple):
     """Shards in document order: file names, sizes, and ``base``, the ids of all shards before."""
@@ -38,10 +41,10 @@ class Corpus(NamedTuple):
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int | None = 1) -> Corpus:
     """Encode ``docs`` (doc_id, text; further columns are ignored) and write them as shards.
 
-    A null text counts as empty and a null doc_id is an error. Documents with
-    equal ids are all kept, one after another. ``end_id`` closes every
-    document. The driver only gets one row per shard; a task that is run
-    again writes new files, and the list names those of the run that counted.
+    A null text counts as empty. Documents without an id come first, under
+    ``NO_ID``; those with equal ids are all kept, one after another. ``end_id``
+    closes every document. The driver only gets one row per shard; a task that
+    is run again writes new files, and the list names those that count.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,13 +53,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         for batch in batches:
             if not batch.num_rows:
                 continue
+            doc_ids = batch["doc_id"].fill_null(NO_ID)
             if not made:
-                first = batch["doc_id"][0].as_py()
+                first = doc_ids[0].as_py()
                 made = {kind: new_file(folder, kind, "bin") for kind in ("tokens", "offsets", "documents")}
             ids, starts = words.encode(batch["text"], end_id)
             made["tokens"][1].write(ids.tobytes())
             made["offsets"][1].write((starts[:-1] + position).astype("<u8").tobytes())
-            made["documents"][1].write(np.asarray(batch["doc_id"]).astype("<i8").tobytes())
+            made["documents"][1].write(np.asarray(doc_ids).astype("<i8").tobytes())
             position += len(ids)
             documents += batch.num_rows
         if made:
@@ -67,8 +71,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             yield pa.RecordBatch.from_pylist([row | {"n_docs": documents, "n_tokens": position, "dtype": words.dtype.str}])
 
     ordered = (
-        docs.select(F.assert_true(F.col("doc_id").isNotNull()).alias("known"), F.col("doc_id").cast("long"), F.col("text"))
-        .select("doc_id", "text")
+        docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
     )
@@ -81,12 +84,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     return Corpus(shards)
 
 
-def read_documents(shard: dict) -> Iterator[tuple[int, int, np.ndarray]]:
+def read_documents(shard: dict) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """Document id, position in the corpus and ids of every document of a shard."""
     ids = mapped(shard["tokens"], shard["dtype"])
     offsets = mapped(shard["offsets"], "<u8").astype(np.int64)
     for place, doc_id in enumerate(mapped(shard["documents"], "<i8")):
-        yield int(doc_id), shard["base"] + int(offsets[place]), ids[offsets[place] : offsets[place + 1]]
+        yield None if doc_id == NO_ID else int(doc_id), shard["base"] + int(offsets[place]), ids[offsets[place] : offsets[place + 1]]
 
 
 def token_file_digests(spark: SparkSession, corpus: Corpus, batch_rows: int = 20_000) -> DataFrame:
