@@ -42,9 +42,10 @@ _ENDS[list(b".!?:;\n\"")] = True
 
 
 class Template(NamedTuple):
-    """Template words of a block, with the hash of each placeholder's value (0 for literal words)."""
+    """Template words of a block, their hashes as written, and those of placeholders alone (0 for literal words)."""
 
     words: np.ndarray
+    written: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
 
@@ -71,7 +72,7 @@ def template(block: T.Block) -> Template:
     right after a number.
     """
     if not len(block.data):
-        return Template(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(block.bounds), np.int64))
+        return Template(*[np.zeros(0, np.uint64)] * 3, np.zeros(len(block.bounds), np.int64))
     data, capitals = fold_case(block.data)
     digits = _DIGITS[data]
     inner = np.flatnonzero(digits[:-2] & digits[2:] & ((data[1:-1] == 0x2C) | (data[1:-1] == 0x2E))) + 1
@@ -80,7 +81,7 @@ def template(block: T.Block) -> Template:
     found = T.words(block._replace(data=joined), T.PUNCTUATION)
     size = len(found.hashes)
     if not size:
-        return Template(found.hashes, found.hashes, found.bounds)
+        return Template(*[found.hashes] * 3, found.bounds)
     ended = np.concatenate(([0], np.cumsum(_ENDS[data])))
     first = np.zeros(size, bool)
     first[found.bounds[:-1][found.bounds[:-1] < size]] = True
@@ -96,50 +97,53 @@ def template(block: T.Block) -> Template:
     words = found.hashes.copy()
     for kind, mark in ((name, _NAME), (number, _NUMBER), (unit, _UNIT)):
         words[kind] = mark
-    return Template(words, np.where(number | name | unit, found.hashes | np.uint64(1), np.uint64(0)), found.bounds)
+    return Template(words, found.hashes, np.where(number | name | unit, found.hashes | np.uint64(1), np.uint64(0)), found.bounds)
 
 
-def template_windows(block: T.Block, widths: list[int], whole: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
-    """Key, text, first word and slot values of the windows that are literal enough, by width.
+def template_windows(found: Template, width: int, only_whole: bool = False) -> tuple[np.ndarray, ...]:
+    """Key, text, first word (within its text) and slot values of a block's windows of one width.
 
-    With ``whole``, a text of a width below ``WINDOW`` gives its one window and
-    longer texts only those of ``WINDOW`` words.
+    A window with placeholders comes twice, if it is literal enough: as a
+    template, and word for word without slots. The second finds verbatim text
+    also where letter case hides a name. With ``only_whole``, texts longer than
+    the window give none.
     """
-    found = template(block)
-    sizes, owner = np.diff(found.bounds), T.owners(found.bounds)
     slots = np.concatenate(([0], np.cumsum(found.values != 0)))
-    for width in widths:
-        keys, starts = T.windows(found.words, found.bounds, width)
-        fits = slots[starts + width] - slots[starts] <= (1 - LITERAL_SHARE) * width
-        if whole and width < WINDOW:
-            fits &= sizes[owner[starts]] == width
-        keys, starts = keys[fits], starts[fits]
-        yield T.mix(keys + np.uint64(width)), owner[starts], starts, width, found
+    keys, starts = T.windows(found.words, found.bounds, width)
+    filled = slots[starts + width] - slots[starts]
+    written, _ = T.windows(found.written, found.bounds, width)
+    literal = filled <= (1 - LITERAL_SHARE) * width
+    keys, starts = np.concatenate((keys[literal], written[filled > 0])), np.concatenate((starts[literal], starts[filled > 0]))
+    values = found.values[starts[:, None] + np.arange(width)]
+    values[np.count_nonzero(literal) :] = 0
+    owner = T.owners(found.bounds)[starts]
+    places = starts - found.bounds[owner]
+    fits = slice(None) if not only_whole else np.diff(found.bounds)[owner] == width
+    return T.mix(keys[fits] + np.uint64(width)).view(np.int64), owner[fits], places[fits], values[fits].view(np.int64)
 
 
 def find_windows(texts: DataFrame, key: str, widths: list[int], wanted=None) -> DataFrame:
-    """Windows of the template of every whole text: key, the text's id, first word and slot values.
+    """Windows of every whole text: key, the text's id, first word and slot values.
 
-    ``wanted`` is a broadcast, ascending array of the keys to keep; without it, all are kept.
+    ``wanted`` is a broadcast, ascending array of the keys to keep. Without it,
+    all windows of ``WINDOW`` words are kept, and shorter texts as a whole.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch[key]
             for block in T.blocks(batch["text"]):
-                for keys, owner, starts, width, found in template_windows(block, widths, wanted is None):
-                    keys = keys.view(np.int64)
+                found = template(block)
+                for width in widths:
+                    keys, owner, places, values = template_windows(found, width, wanted is None and width < WINDOW)
                     if wanted is not None and len(keys):
-                        place = np.minimum(np.searchsorted(wanted.value, keys), len(wanted.value) - 1)
-                        kept = wanted.value[place] == keys
-                        keys, owner, starts = keys[kept], owner[kept], starts[kept]
+                        near = np.minimum(np.searchsorted(wanted.value, keys), len(wanted.value) - 1)
+                        kept = wanted.value[near] == keys
+                        keys, owner, places, values = keys[kept], owner[kept], places[kept], values[kept]
                     if len(keys):
-                        values = found.values[starts[:, None] + np.arange(width)].view(np.int64)
                         offsets = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * width)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys), ids.take(pa.array(owner + block.first)), pa.array(starts - found.bounds[owner]), pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))],
-                            ["key", key, "place", "values"],
-                        )
+                        ids = batch[key].take(pa.array(owner + block.first))
+                        lists = pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))
+                        yield pa.RecordBatch.from_arrays([pa.array(keys), ids, pa.array(places), lists], ["key", key, "place", "values"])
 
     return texts.select(F.col(key).cast("long"), "text").mapInArrow(work, f"key long, {key} long, place long, values array<long>")
 
@@ -153,9 +157,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing; items that share an id are one item.
     """
     spark = docs.sparkSession
-    widths = list(range(SHORTEST_ITEM, WINDOW + 1))
-    windows = find_windows(benchmark.select("item_id", "text").distinct(), "item_id", widths).withColumnsRenamed({"place": "at", "values": "own"})
+    windows = find_windows(benchmark.select("item_id", "text").distinct(), "item_id", list(range(SHORTEST_ITEM, WINDOW + 1))).withColumnsRenamed({"place": "at", "values": "own"})
     totals = windows.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
+    widths = sorted(row["width"] for row in windows.select(F.size("own").alias("width")).distinct().collect())
     parts = 1 + windows.count() // KEYS_AT_ONCE
     hits = None
     for part in range(parts):
