@@ -14,12 +14,12 @@ from pyspark.sql import types as T
 from cartwheel import schemas
 from cartwheel.functions.times import parse_iso_timestamp
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 # The reader fills this column whenever a record did not parse cleanly.
 _CORRUPT = "_corrupt_record"
 _GUARDED_OPTIONS = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}
 # Tokens the lenient JSON reader accepts but a strict scan rejects.
-_LENIENT_TOKENS = "NaN|Infinity|INF|'"
+_LENIENT_TOKENS = "NaN|Infinity|INF"
 
 # Purchases are read with TimeStamp as text first, then parsed by the strict ISO rule.
 _PURCHASE_WIRE = T.StructType(
@@ -37,6 +37,18 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def single_value(text: Column) -> Column:
+    """The text if it holds exactly one JSON value, else null.
+
+    The JSON reader stops after the first value and never sees what follows.
+    As an element of an array with a hash of the text behind it, the value has
+    to end where the text does.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _JSON_OPTIONS)
+    return F.when((F.size(sealed) == 2) & (F.get(sealed, F.lit(1)) == seal), text)
+
+
 # Raw readings used for the second look: field texts exactly as the reader sees them.
 _RAW_PURCHASE = "struct<TotalPrice:string,Products:array<string>>"
 _RAW_AMOUNTS = "struct<Products:array<struct<ItemPrice:string,ItemDiscount:string>>>"
@@ -46,9 +58,8 @@ def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (not an array, scalar, or truncated text).
 
     A scan of the top-level keys settles almost every record. That scan is
-    stricter than the JSON reader in two ways only, bare NaN/Infinity tokens
-    and single-quoted strings, so texts holding those are settled by a full
-    lenient parse instead.
+    stricter than the JSON reader about bare NaN and Infinity tokens only, so
+    texts holding those are settled by a full lenient parse instead.
     """
     strict = F.json_object_keys(text).isNotNull()
     lenient = text.rlike(_LENIENT_TOKENS) & F.from_json(text, "map<string,string>", _JSON_OPTIONS).isNotNull()
@@ -69,7 +80,7 @@ def decode_purchase(text: Column) -> Column:
     """Purchase struct from JSON text; every field is null when the text is not one JSON object.
 
     Text fields take a JSON string, or the JSON text of another value;
-    doubles take a number or the bare token NaN (a quoted number is null);
+    doubles take a finite number or the bare token NaN (a quoted number is null);
     ItemCount takes an integer within 32 bits; TimeStamp takes ISO-8601 text
     (UTC when no offset). Products keeps one element per entry: an entry
     that is not an object is a null element.
@@ -84,7 +95,7 @@ def decode_purchase(text: Column) -> Column:
     wire = F.from_json(text, _PURCHASE_WIRE, _GUARDED_OPTIONS)
     raw = F.from_json(text, _RAW_PURCHASE, _JSON_OPTIONS)
     total = wire["TotalPrice"]
-    total = F.when(_special(total), _from_bare_token(total, raw["TotalPrice"])).otherwise(total)
+    total = _amount(total, raw["TotalPrice"])
     products = wire["Products"]
     needs_look = products.isNull() | F.exists(
         products, lambda p: _special(p["ItemPrice"]) | _special(p["ItemDiscount"])
@@ -104,14 +115,13 @@ def _special(value: Column) -> Column:
     return F.coalesce(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(False))
 
 
-def _from_bare_token(value: Column, raw_text: Column) -> Column:
-    """Keep a NaN or infinite reading only when it came from a bare token.
+def _amount(value: Column, raw_text: Column) -> Column:
+    """A finite number, or NaN where it came from a bare token.
 
     The raw text of a bare NaN token is written back quoted ("NaN"), while a
     quoted string comes back without quotes; the latter is a quoted number.
     """
-    quoted_string = raw_text.isNotNull() & ~raw_text.startswith('"')
-    return F.when(quoted_string, F.lit(None).cast("double")).otherwise(value)
+    return F.when(~_special(value) | (F.isnan(value) & raw_text.startswith('"')), value)
 
 
 def _products_from_raw(text: Column, entries: Column) -> Column:
@@ -121,12 +131,8 @@ def _products_from_raw(text: Column, entries: Column) -> Column:
     def entry(e: Column, i: Column) -> Column:
         p = F.from_json(e, schemas.PRODUCT, _JSON_OPTIONS)
         raw_amount = amounts[i]
-        price = F.when(_special(p["ItemPrice"]), _from_bare_token(p["ItemPrice"], raw_amount["ItemPrice"])).otherwise(
-            p["ItemPrice"]
-        )
-        discount = F.when(
-            _special(p["ItemDiscount"]), _from_bare_token(p["ItemDiscount"], raw_amount["ItemDiscount"])
-        ).otherwise(p["ItemDiscount"])
+        price = _amount(p["ItemPrice"], raw_amount["ItemPrice"])
+        discount = _amount(p["ItemDiscount"], raw_amount["ItemDiscount"])
         product = F.struct(
             p["ProductId"].alias("ProductId"),
             p["ItemCount"].alias("ItemCount"),
@@ -141,22 +147,31 @@ def _products_from_raw(text: Column, entries: Column) -> Column:
 def decode_event(text: Column) -> Column:
     """Event struct from JSON text; null when the text is not one JSON object.
 
-    TimeStamp stays text; Price and Discount take JSON numbers only. Clean
-    records are parsed once; flagged ones are checked to be one JSON object.
+    TimeStamp stays text; Price and Discount take finite JSON numbers only.
+    Records that the reader flags are checked to be one JSON object.
     """
     wire = F.from_json(text, _EVENT_WIRE, _GUARDED_OPTIONS)
-    return F.when(_parsed_object(text, wire), F.struct(*[wire[c].alias(c) for c in schemas.EVENT_COLUMNS]))
+    given = wire["Attributes"]
+    amounts = [F.when(~_special(given[name]), given[name]).alias(name) for name in ("Price", "Discount")]
+    attributes = F.when(given.isNotNull(), F.struct(given["ProductId"].alias("ProductId"), *amounts))
+    fields = [(attributes if c == "Attributes" else wire[c]).alias(c) for c in schemas.EVENT_COLUMNS]
+    return F.when(_parsed_object(text, wire), F.struct(*fields))
+
+
+def _texts(messages, keep):
+    """The messages' texts in a projection of their own; null where one isn't a single JSON value."""
+    return messages.select(*keep, message_text(F.col("value")).alias("_t")).select(*keep, single_value(F.col("_t")).alias("_t"))
 
 
 def decode_purchase_messages(messages, keep=("msg_partition", "msg_offset")):
     """One row per message: ``keep`` columns plus the seven decoded purchase columns."""
-    decoded = messages.select(*keep, decode_purchase(message_text(F.col("value"))).alias("_p"))
+    decoded = _texts(messages, keep).select(*keep, decode_purchase(F.col("_t")).alias("_p"))
     return decoded.select(*keep, *[F.col("_p")[c].alias(c) for c in schemas.PURCHASE_COLUMNS])
 
 
 def decode_event_messages(messages, keep=("msg_partition", "msg_offset")):
     """One row per message: ``keep`` columns, ``malformed`` and the five event columns."""
-    decoded = messages.select(*keep, decode_event(message_text(F.col("value"))).alias("_e"))
+    decoded = _texts(messages, keep).select(*keep, decode_event(F.col("_t")).alias("_e"))
     return decoded.select(
         *keep,
         F.col("_e").isNull().alias("malformed"),

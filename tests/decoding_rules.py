@@ -35,8 +35,9 @@ def as_text(v):
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
-def as_double(v):
-    if isinstance(v, bool) or not isinstance(v, int | float):
+def as_double(v, nan=True):
+    """A finite number; purchases also take a bare NaN."""
+    if isinstance(v, bool) or not isinstance(v, int | float) or math.isinf(v) or (math.isnan(v) and not nan):
         return None
     return float(v)
 
@@ -48,7 +49,7 @@ def as_int32(v):
 
 
 def as_timestamp(v):
-    if not isinstance(v, str) or not ISO.match(v):
+    if not isinstance(v, str) or not ISO.fullmatch(v):
         return None
     text = v.replace("Z", "+00:00")
     head, _, rest = text.partition(".")
@@ -98,7 +99,7 @@ def decode_event(value):
         return (True,) + (None,) * 5
     attrs = obj.get("Attributes")
     if isinstance(attrs, dict):
-        attrs = (as_text(attrs.get("ProductId")), as_double(attrs.get("Price")), as_double(attrs.get("Discount")))
+        attrs = (as_text(attrs.get("ProductId")), as_double(attrs.get("Price"), nan=False), as_double(attrs.get("Discount"), nan=False))
     else:
         attrs = None
     return (
@@ -130,7 +131,7 @@ def _is_amount(v):
         return False
     if isinstance(v, int | float):
         return math.isfinite(float(v))
-    return isinstance(v, str) and bool(DECIMAL_TEXT.match(v))
+    return isinstance(v, str) and bool(DECIMAL_TEXT.fullmatch(v)) and math.isfinite(float(v))
 
 
 def _amount(v):
@@ -144,7 +145,7 @@ def _is_count(v):
         return -(2**63) <= v < 2**63
     if isinstance(v, float):
         return v.is_integer() and -(2**63) <= v < 2**63
-    return isinstance(v, str) and bool(DIGITS.match(v)) and int(v) < 2**63
+    return isinstance(v, str) and bool(DIGITS.fullmatch(v)) and int(v) < 2**63
 
 
 def check_event(value):

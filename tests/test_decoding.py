@@ -62,12 +62,29 @@ def test_request_fanout_matches_rules(spark, scale, request):
     assert as_multiset(got) == as_multiset(expected)
 
 
-def test_object_test_accepts_what_the_reader_accepts(spark):
+# Made-up texts that begin with an object but hold more than one value.
+MORE_THAN_ONE_VALUE = ['{"a":1} x', '{"a":1}{"a":1}', '{"a":1},{"a":1}', '{"a":1}] x', '{"a":1},0] x', '{"a":1} }']
+
+
+def test_malformed_events(spark):
     # Made-up bodies: lenient tokens, single quotes, non-objects and truncation.
-    bodies = ['{"UserId":"u","Attributes":{"Price":NaN}}', "{'UserId':'u'}", '{"a":Infinity}', "[1]", '"x"', "{trunc", "", None, "{}"]
+    bodies = ['{"UserId":"u","Attributes":{"Price":NaN}}', '{"a":Infinity}', "{}", ' {"a":1} ', '{"X":1,"X":2}']
+    broken = ["{'UserId':'u'}", "[1]", '"x"', "{trunc", "", None, *MORE_THAN_ONE_VALUE]
+    rows = decode_event_messages(topic(spark, bodies + broken)).orderBy("msg_offset").collect()
+    assert [r.malformed for r in rows] == [False] * len(bodies) + [True] * len(broken)
+
+
+def test_event_amounts_are_finite_numbers(spark):
+    bodies = ['{"Attributes":{"Price":%s,"Discount":1}}' % x for x in ('"NaN"', '"Infinity"', "NaN", "Infinity", '"2"', "2")]
     rows = decode_event_messages(topic(spark, bodies)).orderBy("msg_offset").collect()
-    assert [r.malformed for r in rows] == [False, False, False, True, True, True, True, True, False]
-    assert rows[1].UserId == "u"
+    assert [r.Attributes.Price for r in rows] == [None] * 5 + [2.0]
+    assert all(r.Attributes.Discount == 1 for r in rows)
+
+
+def test_purchases_are_one_value(spark):
+    bodies = [text.replace('"a":1', '"OrderId":"o"') for text in MORE_THAN_ONE_VALUE]
+    rows = decode_purchase_messages(topic(spark, ['{"OrderId":"o"}', *bodies])).orderBy("msg_offset").collect()
+    assert [r.OrderId for r in rows] == ["o"] + [None] * len(bodies)
 
 
 # Made-up purchase bodies: wrong container types, non-object entries, quoted and bare special numbers.
