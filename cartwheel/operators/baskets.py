@@ -27,13 +27,6 @@ def pair_order() -> list:
     return [F.desc("count"), F.asc("ProductA"), F.asc("ProductB")]
 
 
-def basket_items(purchases: DataFrame) -> DataFrame:
-    """Distinct ``OrderId, ProductId`` of valid rows with at least one line (null ids dropped)."""
-    rows = valid_purchases(purchases).filter(F.size("Products.ProductId") > 0)
-    items = rows.select("OrderId", F.explode("Products.ProductId").alias("ProductId"))
-    return items.filter(F.col("ProductId").isNotNull()).distinct()
-
-
 def order_baskets(purchases: DataFrame) -> DataFrame:
     """``OrderId, product_set``: the sorted distinct product ids of every valid row sharing the id.
 
@@ -72,10 +65,10 @@ def _joined_pairs(baskets: DataFrame, chunk: int) -> DataFrame:
 
     Each (order, bucket) join group holds about ``chunk`` anchors against the
     basket's n items, so the n(n-1)/2 pairs spread evenly over the buckets;
-    the replicated side holds n x n / chunk rows. The anchors are spread over
-    the session's shuffle partitions by an explicit repartition: the join's
-    inputs are small, and adaptive execution would otherwise merge them into
-    one task that emits every pair. The join is forced to sort-merge: the
+    the replicated side holds n x n / chunk rows. The basket's products are
+    dealt out over the session's shuffle partitions before they are replicated,
+    and the anchors by bucket: the inputs are small, and adaptive execution
+    would otherwise merge them into one task that emits every row. The join is forced to sort-merge: the
     replicated side grows with n squared, which size estimates of generated
     rows do not show, so it must never be broadcast.
     """
@@ -84,7 +77,7 @@ def _joined_pairs(baskets: DataFrame, chunk: int) -> DataFrame:
     anchors = items.select("OrderId", (F.col("_i") % F.col("_b")).alias("_salt"), "_i", F.col("_p").alias("ProductA"))
     spread = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchors = anchors.repartition(spread, "OrderId", "_salt")
-    partners = items.select(
+    partners = items.repartition(spread, "OrderId", "_i").select(
         "OrderId",
         F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt"),
         F.col("_i").alias("_j"),

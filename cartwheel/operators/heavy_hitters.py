@@ -24,13 +24,12 @@ DISTINCT_USERS_RSD = 0.01
 
 
 def approx_top_products(purchases: DataFrame, support: float = DEFAULT_PRODUCT_SUPPORT) -> DataFrame:
-    """Products whose units reach ``support`` x all units (lines with a ProductId)."""
+    """Products whose units reach ``support`` x all units, those of lines without a ProductId included."""
     lines = order_lines(valid_purchases(purchases), [], ["ProductId", "ItemCount"])
-    lines = lines.filter(F.col("ProductId").isNotNull())
     totals = lines.groupBy("ProductId").agg(F.sum("ItemCount").cast("bigint").alias("TotalSold"))
     all_units = totals.agg(F.sum("TotalSold")).scalar()
     threshold = F.lit(float(support)) * all_units.cast("double")
-    return totals.filter(F.col("TotalSold") >= threshold).orderBy(F.desc("TotalSold"), F.asc("ProductId"))
+    return totals.filter(F.col("ProductId").isNotNull() & (F.col("TotalSold") >= threshold)).orderBy(F.desc("TotalSold"), F.asc("ProductId"))
 
 
 def approx_pair_counts(purchases: DataFrame, support: float = DEFAULT_PAIR_SUPPORT) -> DataFrame:

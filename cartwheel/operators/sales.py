@@ -82,16 +82,16 @@ def payment_type_counts(purchases: DataFrame) -> DataFrame:
 def payment_share_by_line(purchases: DataFrame) -> DataFrame:
     """Order lines per PaymentType and their share of all lines with a payment type.
 
-    ``pct`` is 100 x lines / total, rounded half up to one decimal using
-    exact decimal arithmetic. The total is a scalar subquery over the same
+    ``pct`` is 100 x lines / total, rounded half up once, to one decimal, in
+    whole numbers. The total is a scalar subquery over the same
     lines, so the plan needs no join and nothing is collected.
     """
     lines = valid_purchases(purchases).filter(F.col("PaymentType").isNotNull())
     lines = lines.select("PaymentType", F.explode("Products.ProductId").alias("_p"))
     per_type = lines.groupBy("PaymentType").agg(F.count(F.lit(1)).alias("lines"))
     total = per_type.agg(F.sum("lines")).scalar()
-    pct = F.round(F.col("lines").cast("decimal(38,6)") * F.lit(100) / total.cast("decimal(38,6)"), 1)
-    return per_type.select("PaymentType", "lines", pct.cast("double").alias("pct")).orderBy(
+    tenths = F.floor((2000 * F.col("lines") + total).cast("decimal(38,0)") / (2 * total).cast("decimal(38,0)"))
+    return per_type.select("PaymentType", "lines", (tenths / 10).cast("double").alias("pct")).orderBy(
         F.desc("lines"), F.asc_nulls_first("PaymentType")
     )
 
@@ -156,3 +156,12 @@ def customer_features(purchases: DataFrame) -> DataFrame:
 def order_totals(purchases: DataFrame) -> DataFrame:
     """``OrderId, TotalPrice, LinesTotal`` for every row, valid or not; the total is reported, not compared."""
     return purchases.select("OrderId", "TotalPrice", lines_total().alias("LinesTotal"))
+
+
+def top_products_by_revenue(purchases: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The ``k`` products with the largest sum of price x count, before discounts, and their units."""
+    lines = order_lines(valid_purchases(purchases), [], ["ProductId", "ItemCount", "ItemPrice"])
+    totals = lines.groupBy("ProductId").agg(
+        F.sum(F.col("ItemPrice") * F.col("ItemCount")).alias("Revenue"), F.sum("ItemCount").cast("bigint").alias("TotalSold")
+    )
+    return totals.orderBy(F.desc_nulls_last("Revenue"), F.asc_nulls_first("ProductId")).limit(k)

@@ -68,9 +68,14 @@ def segment_customers(
     cluster empty although there are k distinct points is re-seeded. Segments
     are renumbered by ascending mean TotalSpending; the renumbering table has
     k rows. With at most k distinct customers (none included), each distinct
-    point is a segment of its own and k-means is not run.
+    point is a segment of its own and k-means is not run. A run that doesn't
+    settle within ``max_iter`` rounds, or leaves clusters empty for every seed
+    tried, is a ``RuntimeError``.
+
+    The scored customers are written to the checkpoint folder once; every step
+    reads them from there.
     """
-    scored = standardize_features(features)
+    scored = standardize_features(features).checkpoint()
     points = scored.select(*[t for _, t in FEATURE_COLUMNS]).distinct()
     if points.limit(k + 1).count() <= k:
         return _one_segment_per_point(scored, points)
@@ -81,9 +86,13 @@ def segment_customers(
         model = KMeans(
             k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_cluster"
         ).fit(vectors)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"the segments still change after {max_iter} rounds")
         labelled = model.transform(vectors).select("UserId", "TotalSpending", "OrderCount", "_cluster")
         if _all_segments_used(labelled, vectors, k):
             break
+    else:
+        raise RuntimeError(f"a segment stays empty for {MAX_RESEEDS + 1} seeds")
     means = labelled.groupBy("_cluster").agg(F.avg("TotalSpending").alias("_mean"))
     numbering = means.select(
         "_cluster", (F.dense_rank().over(Window.orderBy("_mean", "_cluster")) - 1).cast("int").alias("Segment")

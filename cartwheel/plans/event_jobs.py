@@ -10,7 +10,7 @@ from cartwheel import schemas
 from cartwheel.functions.decoding import decode_event_messages, decode_purchase_messages
 from cartwheel.operators import events, heavy_hitters, intake
 from cartwheel.session import run_folder
-from cartwheel.sources.sinks import SnapshotTable
+from cartwheel.sources.sinks import SnapshotTable, publish_messages
 from cartwheel.sources.tables import (
     read_event_counts,
     read_event_log,
@@ -20,6 +20,7 @@ from cartwheel.sources.tables import (
 )
 
 DEFAULT_EVENT_TOPIC = "user-events"
+DEFAULT_PURCHASE_TOPIC = "PurchasedItem"
 
 
 def event_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -52,12 +53,14 @@ def purchase_request_fanout(spark: SparkSession, root: str) -> DataFrame:
     return intake.purchase_request_fanout(read_purchase_requests(spark, table_path(root, "purchase_requests")))
 
 
-def purchase_request_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def purchase_request_intake(
+    spark: SparkSession, root: str, out: str | None = None, topic: str = DEFAULT_PURCHASE_TOPIC, kafka_options: dict | None = None
+) -> DataFrame:
     """Validate whole requests, publish each accepted order as one message, keep the side outputs.
 
     Writes the published messages, the order count of each accepted request
     and the rejected request ids with their reasons under ``out``; returns
-    the published messages.
+    the published messages. With ``kafka_options`` the messages also go to ``topic``.
     """
     out = out or run_folder(spark, "purchase_request_intake")
     requests = read_purchase_requests(spark, table_path(root, "purchase_requests"))
@@ -67,24 +70,35 @@ def purchase_request_intake(spark: SparkSession, root: str, out: str | None = No
         messages = accepted.select("request_id", "n_items", F.posexplode("orders").alias("position", "_o")).select(
             "request_id", "position", F.to_json(F.col("_o").dropFields("accepted", "errors")).alias("value")
         )
-        messages.write.mode("error").parquet(f"{out}/messages")
+        publish_messages(messages, f"{out}/messages")
         accepted.select("request_id", "n_items").write.mode("error").parquet(f"{out}/accepted_counts")
         checked.filter(~F.col("accepted")).select("request_id", "errors").write.mode("error").parquet(f"{out}/rejected")
     finally:
         checked.unpersist()
-    return spark.read.parquet(f"{out}/messages")
+    messages = spark.read.parquet(f"{out}/messages")
+    if kafka_options:
+        publish_messages(messages, f"{out}/messages", topic, kafka_options)
+    return messages
 
 
-def event_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Check incoming event bodies, publish accepted ones as normalised JSON, set rejected ones aside."""
+def event_intake(
+    spark: SparkSession, root: str, out: str | None = None, topic: str = DEFAULT_EVENT_TOPIC, kafka_options: dict | None = None
+) -> DataFrame:
+    """Check incoming event bodies, publish accepted ones as normalised JSON, set rejected ones aside.
+
+    With ``kafka_options`` the messages also go to ``topic``.
+    """
     out = out or run_folder(spark, "event_intake")
     checked = intake.event_contract(event_messages(spark, root)).persist()
     try:
-        intake.accepted_event_messages(checked).write.mode("error").parquet(f"{out}/messages")
+        publish_messages(intake.accepted_event_messages(checked), f"{out}/messages")
         intake.rejected_events(checked).write.mode("error").parquet(f"{out}/rejected")
     finally:
         checked.unpersist()
-    return spark.read.parquet(f"{out}/messages")
+    messages = spark.read.parquet(f"{out}/messages")
+    if kafka_options:
+        publish_messages(messages, f"{out}/messages", topic, kafka_options)
+    return messages
 
 
 def user_event_counts(spark: SparkSession, root: str) -> DataFrame:

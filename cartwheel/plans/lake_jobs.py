@@ -17,8 +17,8 @@ from cartwheel.sources.tables import read_product_sales, read_purchase_lake, rea
 
 # Reporting instant and trailing window of the "recent" analyses. Fixed so that
 # repeated runs agree; callers pass their own.
-REPORT_AS_OF = "2026-05-19T00:00:00Z"
-REPORT_WINDOW = "7 days"
+REPORT_AS_OF = "2026-05-18T08:00:00Z"
+REPORT_WINDOW = "1 hour"
 
 
 def lake(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +270,7 @@ SELECT min("TimeStamp") AS min_ts, max("TimeStamp") AS max_ts FROM purchase_lake
 RECENT_ORDERS_SQL = f"""
 SELECT {_LAKE_COLUMNS} FROM purchase_lake
 WHERE {_VALID}
-  AND "TimeStamp" BETWEEN TIMESTAMPTZ '2026-05-12 00:00:00+00' AND TIMESTAMPTZ '2026-05-19 00:00:00+00'
+  AND "TimeStamp" BETWEEN TIMESTAMPTZ '2026-05-18 07:00:00+00' AND TIMESTAMPTZ '2026-05-18 08:00:00+00'
 """
 
 TOP_CUSTOMERS_RECENT_SQL = f"""
@@ -305,7 +305,7 @@ PAYMENT_SHARE_BY_LINE_SQL = f"""
 WITH c AS (
   SELECT PaymentType, count(*) AS lines FROM ({_LINES}) WHERE PaymentType IS NOT NULL GROUP BY PaymentType)
 SELECT PaymentType, lines,
-       CAST(round(CAST(lines AS DECIMAL(38, 6)) * 100 / (SELECT sum(lines) FROM c), 1) AS DOUBLE) AS pct
+       (2000 * lines + (SELECT sum(lines) FROM c)) // (2 * (SELECT sum(lines) FROM c)) / 10 AS pct
 FROM c ORDER BY lines DESC, PaymentType
 """
 
@@ -353,8 +353,8 @@ ORDER BY count DESC, ProductA, ProductB
 APPROX_TOP_PRODUCTS_SQL = f"""
 WITH t AS (
   SELECT struct_extract(p, 'ProductId') AS ProductId, CAST(sum(struct_extract(p, 'ItemCount')) AS BIGINT) AS TotalSold
-  FROM ({_LINES}) WHERE struct_extract(p, 'ProductId') IS NOT NULL GROUP BY 1)
-SELECT ProductId, TotalSold FROM t WHERE TotalSold >= 0.001 * (SELECT sum(TotalSold) FROM t)
+  FROM ({_LINES}) GROUP BY 1)
+SELECT ProductId, TotalSold FROM t WHERE ProductId IS NOT NULL AND TotalSold >= 0.001 * (SELECT sum(TotalSold) FROM t)
 ORDER BY TotalSold DESC, ProductId
 """
 

@@ -87,45 +87,81 @@ def publish_messages(messages: DataFrame, path: str, topic: str | None = None, k
 
 
 class SnapshotTable:
-    """A table published as complete versions under one root.
-
-    ``publish`` writes a new version folder whose name sorts by publish time;
-    Spark's job commit marks it complete with ``_SUCCESS``. ``current`` reads
-    the newest complete version, found with one folder listing, so readers
-    never see a half-written version and no job overwrites what it reads.
-    Before the first publish, ``current`` is the ``base`` table (the table
-    published so far), which is read but never written.
+    """A table published as complete versions, and changes to them, under one root.
+
+    ``publish`` writes a new version; ``change`` writes only rows that replace
+    or join those of the newest version with the same ``keys`` (by default all
+    columns but the last). Folder names sort by publish time and Spark's job
+    commit marks a folder complete with ``_SUCCESS``, so readers never see a
+    half-written one and no job overwrites what it reads. Before the first
+    publish, the ``base`` table counts as the version: it is read but never
+    written. One job at a time may write.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: str | None = None):
+    #: So many changes are merged into a new version.
+    MERGE_AFTER = 20
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, base: str | None = None, keys: list[str] | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.base = base
+        self.keys = keys or schema.fieldNames()[:-1]
 
-    def versions(self) -> list[str]:
-        """Complete versions, oldest first, from one glob for their ``_SUCCESS`` markers."""
+    def _complete(self, kind: str) -> list[str]:
+        """Complete folders of a kind, oldest first, from one glob for their ``_SUCCESS`` markers."""
         jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/v-*/_SUCCESS")
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{kind}-*/_SUCCESS")
         fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         found = fs.globStatus(pattern)
         if found is None:
             return []
         return sorted(status.getPath().getParent().getName() for status in found)
 
+    def versions(self) -> list[str]:
+        return self._complete("v")
+
     def current_version(self) -> str | None:
         found = self.versions()
         return found[-1] if found else None
 
+    def changes(self) -> list[str]:
+        """The changes since the newest version, oldest first."""
+        version = self.current_version()
+        return [name for name in self._complete("c") if version is None or name[2:] > version[2:]]
+
     def current(self) -> DataFrame:
+        """The newest version with all changes since: of each key, the row written last."""
         version = self.current_version()
-        if version is None:
-            if self.base is not None:
-                return read_parquet(self.spark, self.base, self.schema)
-            return self.spark.createDataFrame([], self.schema)
-        return read_parquet(self.spark, f"{self.root}/{version}", self.schema)
+        if version is not None:
+            table = read_parquet(self.spark, f"{self.root}/{version}", self.schema)
+        elif self.base is not None:
+            table = read_parquet(self.spark, self.base, self.schema)
+        else:
+            table = self.spark.createDataFrame([], self.schema)
+        changes = self.changes()
+        if not changes:
+            return table
+        written = read_parquet(self.spark, [f"{self.root}/{name}" for name in changes], self.schema)
+        when = F.regexp_extract("_metadata.file_path", r"/(c-\d+-\w+)/[^/]*$", 1)
+        latest = written.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.fieldNames()), when).alias("_row")).select("_row.*")
+        old, new = table.alias("old"), latest.alias("new")
+        same = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
+        return old.join(new, same, "left_anti").unionByName(latest)
+
+    def _write(self, df: DataFrame, kind: str) -> str:
+        name = f"{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.fieldNames()).write.mode("error").parquet(f"{self.root}/{name}")
+        return name
 
     def publish(self, df: DataFrame) -> str:
-        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("error").parquet(f"{self.root}/{version}")
-        return version
+        return self._write(df, "v")
+
+    def change(self, changed: DataFrame) -> str:
+        """Insert rows, or replace those with the same keys; writes no others, but merges from time to time."""
+        name = self._write(changed, "c")
+        if len(self.changes()) >= self.MERGE_AFTER:
+            self.publish(self.current())
+        return name

@@ -3,8 +3,8 @@ and keep per-user event counts current.
 
 Counting uses Spark's checkpointed state store: the running count of each
 (UserId, EventName) survives restarts and is emitted in update mode only for
-keys a batch touched. Each batch upserts those keys into the published
-snapshot table. The counts are all-time, so no watermark applies; use the
+keys a batch touched. Each batch writes those keys, and no others, to the
+published snapshot table. The counts are all-time, so no watermark applies; use the
 RocksDB state store provider when the number of keys is large.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel import schemas
 from cartwheel.functions.decoding import decode_event_messages
-from cartwheel.operators.events import upsert_event_counts, user_event_counts
+from cartwheel.operators.events import user_event_counts
 from cartwheel.operators.heavy_hitters import approx_distinct_users
 from cartwheel.sources.sinks import SnapshotTable, write_batch
 from cartwheel.sources.tables import read_parquet, read_zone
@@ -37,8 +37,7 @@ def start_counting(
     counts = user_event_counts(decoded)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        current = target.current()
-        target.publish(upsert_event_counts(current, changed))
+        target.change(changed)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")

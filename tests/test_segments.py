@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from cartwheel.operators import segments
 from cartwheel.plans import lake_jobs
 
@@ -62,3 +64,8 @@ def test_no_customers_and_one_customer(spark):
     assert segments.segment_customers(empty).collect() == []
     one = segments.segment_customers(spark.createDataFrame([("a", 1.0, 1)], SCHEMA)).collect()
     assert [(r.UserId, r.Segment) for r in one] == [("a", 0)]
+
+
+def test_an_unfinished_run_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="still change"):
+        segments.segment_customers(spark.createDataFrame(NINE, SCHEMA), max_iter=1)

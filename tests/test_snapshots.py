@@ -33,3 +33,17 @@ def test_half_written_version_is_ignored(spark):
     os.makedirs(os.path.join(local, "v-99999999999999999999-partial"))
     assert table.current_version() == done
     assert counts(table) == [("u1", "A", 1)]
+
+
+def test_changes_replace_and_add_rows(spark, monkeypatch):
+    monkeypatch.setattr(SnapshotTable, "MERGE_AFTER", 3)
+    table = SnapshotTable(spark, run_folder(spark, "test_snapshot_changes"), schemas.EVENT_COUNT)
+    table.publish(spark.createDataFrame([("u1", "A", 1), (None, "A", 4)], schemas.EVENT_COUNT))
+    table.change(spark.createDataFrame([("u1", "A", 2), ("u2", "B", 5)], schemas.EVENT_COUNT))
+    table.change(spark.createDataFrame([(None, "A", 9), ("u1", "A", 3)], schemas.EVENT_COUNT))
+    expected = {("u1", "A", 3), ("u2", "B", 5), (None, "A", 9)}
+    assert {tuple(row) for row in table.current().collect()} == expected
+    assert len(table.changes()) == 2 and len(table.versions()) == 1
+    table.change(spark.createDataFrame([], schemas.EVENT_COUNT))
+    assert not table.changes() and len(table.versions()) == 2
+    assert {tuple(row) for row in table.current().collect()} == expected
