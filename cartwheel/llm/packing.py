@@ -25,7 +25,6 @@ from cartwheel.llm.tokenization import encoder
 SEARCH_STEPS = 4_000
 #: Pieces of equal length that are numbered together in one task.
 RANKED_TOGETHER = 50_000
-_ROWS = 5_000
 
 
 class Run(NamedTuple):
@@ -135,24 +134,21 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer_path)
-        for whole in batches:
-            for first in range(0, whole.num_rows, _ROWS):
-                batch = whole.slice(first, _ROWS)
-                ids, bounds = words.encode(batch["text"], end_id)
-                pieces = -(-np.diff(bounds) // capacity)
-                owner = np.repeat(np.arange(batch.num_rows), pieces)
-                piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                start = piece * capacity
-                length = np.minimum(capacity, np.diff(bounds)[owner] - start)
-                edges = np.concatenate((bounds[owner] + start, bounds[-1:])).astype(np.int32) * 4
-                column = pa.Array.from_buffers(
-                    pa.binary(), len(owner), [None, pa.py_buffer(edges.tobytes()), pa.py_buffer(ids.astype("<u4").tobytes())]
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), column],
-                    ["doc_id", "piece", "start", "length", "ids"],
-                )
+        for batch, ids, bounds in encoder(tokenizer_path).encode_batches(batches, end_id):
+            pieces = -(-np.diff(bounds) // capacity)
+            owner = np.repeat(np.arange(batch.num_rows), pieces)
+            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            length = np.minimum(capacity, np.diff(bounds)[owner] - start)
+            edges = np.concatenate((bounds[owner] + start, bounds[-1:])).astype(np.int32) * 4
+            buffers = [None, pa.py_buffer(edges.tobytes()), pa.py_buffer(ids.astype("<u4").tobytes())]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"].take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
+                    pa.Array.from_buffers(pa.binary(), len(owner), buffers),
+                ],
+                ["doc_id", "piece", "start", "length", "ids"],
+            )
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)

@@ -50,14 +50,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made, first, position, documents = {}, None, 0, 0
         words = encoder(tokenizer_path)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch, ids, starts in words.encode_batches(batches, end_id):
             doc_ids = batch["doc_id"].fill_null(NO_ID)
             if not made:
                 first = doc_ids[0].as_py()
                 made = {kind: new_file(folder, kind, "bin") for kind in ("tokens", "offsets", "documents")}
-            ids, starts = words.encode(batch["text"], end_id)
             made["tokens"][1].write(ids.tobytes())
             made["offsets"][1].write((starts[:-1] + position).astype("<u8").tobytes())
             made["documents"][1].write(np.asarray(doc_ids).astype("<i8").tobytes())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -16,8 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from cartwheel.llm import text as T
+
 #: Distinct words a worker remembers before it starts again from the current column's words.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+#: Text that is encoded at once, at most, unless a single text is longer.
+PART_BYTES = 4 << 20
 _JOINED = 50
 _LETTERS_THEN_SIGNS = re.compile(r"([^\W\d_]+)((?!<\|)[!-/:-@\[-`{-~]+)")
 _encoders: dict[str, "WordEncoder"] = {}
@@ -113,6 +118,13 @@ class WordEncoder:
         bounds = np.concatenate(([0], np.cumsum(sizes)))
         return self.ids[np.repeat(self.starts[index] - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds
 
+    def encode_batches(self, batches: Iterator[pa.RecordBatch], end_id: int | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Encode the column ``text`` in parts of bounded size: the rows, their ids and where each row's ids begin."""
+        for batch in batches:
+            for block in T.blocks(batch["text"], PART_BYTES):
+                part = batch.slice(block.first, len(block.bounds) - 1)
+                yield part, *self.encode(part["text"], end_id)
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a column (null: empty) and where each text's ids begin; ``end_id`` closes each text."""
         split = pc.ascii_split_whitespace(_fewer_types(texts.fill_null("")))
