@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import text as T
+from cartwheel.llm.files import store
 
 WINDOW = 8
 #: Shorter items are never reported: such phrases occur by chance.
@@ -157,7 +158,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing; items that share an id are one item.
     """
     spark = docs.sparkSession
-    windows = find_windows(benchmark.select("item_id", "text").distinct(), "item_id", list(range(SHORTEST_ITEM, WINDOW + 1))).withColumnsRenamed({"place": "at", "values": "own"})
+    items = find_windows(benchmark.select("item_id", "text").distinct(), "item_id", list(range(SHORTEST_ITEM, WINDOW + 1)))
+    windows = store(items, "benchmark_windows").withColumnsRenamed({"place": "at", "values": "own"})
     totals = windows.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
     widths = sorted(row["width"] for row in windows.select(F.size("own").alias("width")).distinct().collect())
     parts = 1 + windows.count() // KEYS_AT_ONCE
