@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.decoding import decode_event_messages, decode_purchase_messages
 from cartwheel.functions.purchases import is_valid_purchase
-from cartwheel.sources import synthetic
+from tests import synthetic
 from tests.helpers import as_multiset
 
 
