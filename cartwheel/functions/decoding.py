@@ -159,8 +159,13 @@ def decode_event(text: Column) -> Column:
 
 
 def _texts(messages, keep):
-    """The messages' texts in a projection of their own; null where one isn't a single JSON value."""
-    return messages.select(*keep, message_text(F.col("value")).alias("_t")).select(*keep, single_value(F.col("_t")).alias("_t"))
+    """The messages' texts, null where one isn't a single JSON value.
+
+    They come from a generator, so that a filter on decoded columns stays above
+    it and doesn't parse every text a second time.
+    """
+    text = single_value(message_text(F.col("value")))
+    return messages.select(*keep, F.explode(F.array(text)).alias("_t"))
 
 
 def decode_purchase_messages(messages, keep=("msg_partition", "msg_offset")):
