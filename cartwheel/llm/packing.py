@@ -125,11 +125,12 @@ class Places(NamedTuple):
         return self.sequence[row] + repeat, self.offset[row] + within * length
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int | None = 1) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int | None = 1, id_type: str = "<u4") -> DataFrame:
     """Encode whole texts (null: empty) and cut those longer than ``capacity`` tokens.
 
     Returns doc_id, piece (from 0), start (the document's ids before the
-    piece), length and ids (binary: little-endian unsigned 32-bit integers).
+    piece), length and ids (binary: little-endian unsigned integers of 32 bits,
+    or of 16 with ``id_type`` "<u2", which suits vocabularies up to 65,536 ids).
     Without an ``end_id``, a text without tokens gives no piece.
     """
 
@@ -140,8 +141,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
             piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = piece * capacity
             length = np.minimum(capacity, np.diff(bounds)[owner] - start)
-            edges = np.concatenate((bounds[owner] + start, bounds[-1:])).astype(np.int32) * 4
-            buffers = [None, pa.py_buffer(edges.tobytes()), pa.py_buffer(ids.astype("<u4").tobytes())]
+            edges = np.concatenate((bounds[owner] + start, bounds[-1:])).astype(np.int32) * np.dtype(id_type).itemsize
+            buffers = [None, pa.py_buffer(edges.tobytes()), pa.py_buffer(ids.astype(id_type).tobytes())]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),

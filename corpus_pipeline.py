@@ -17,6 +17,8 @@ from cartwheel.llm.jobs import END_ID, SEQUENCE_TOKENS, read_table, tokenizer_fi
 
 #: A document goes only where the classifier is fairly sure; the shortest texts give it little to judge by.
 LEAST_QUALITY = 0.3
+#: Token ids of the training set; the tokenizer's vocabulary fits into 16 bits.
+ID_TYPE = "<u2"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,7 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of all documents and their places in sequences: the training set."""
-    return packing.pack(packing.cut_documents(docs, tokenizer_file(), SEQUENCE_TOKENS, END_ID), SEQUENCE_TOKENS)
+    return packing.pack(packing.cut_documents(docs, tokenizer_file(), SEQUENCE_TOKENS, END_ID, ID_TYPE), SEQUENCE_TOKENS)
 
 
 STAGES = [
