@@ -6,13 +6,15 @@ occurrence, and keeps them in text order. Two texts share a sketch only if they
 hold the same windows in the same order, which texts close in edit distance
 do. Candidates are then verified by a banded alignment of their words.
 
-Work grows with the documents, not with the pairs of a group: equal texts count
-as one, members of a shared sketch are compared with one centre, and only where
-a group still falls into several classes are these compared further.
+Equal texts count as one, and members of a shared sketch are first compared with
+one centre, so that work mostly grows with the documents, not with the pairs of
+a group. Where a group still falls into several classes, all pairs across them
+are compared, except those whose outlines rule out that they are alike.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import md5
@@ -20,7 +22,7 @@ from hashlib import md5
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import text as T
@@ -30,6 +32,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 40
 SAMPLED = 8
+#: 64-bit parts of an outline. Unlike texts of up to about 1,100 words are told apart without reading their words.
+OUTLINE_PARTS = 8
+#: Each turn compares so many times the documents of the turn before with the others of their buckets.
+TURN_GROWTH = 16
 
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 _ADDENDS = np.random.default_rng(6).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
@@ -145,11 +151,16 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     return None
 
 
+def distinct_windows(words: np.ndarray) -> np.ndarray:
+    """The different five-word windows of a text, from its word hashes."""
+    return np.unique(T.windows(words.astype(np.uint64), np.array([0, len(words)]), SHINGLE_WORDS)[0])
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two texts, as word hashes, share 0.8 of their five-word windows and align within the band."""
     if len(a) < SHINGLE_WORDS or len(b) < SHINGLE_WORDS:
         return len(a) == len(b) and bool((a == b).all())
-    one, two = (np.unique(T.windows(x.astype(np.uint64), np.array([0, len(x)]), SHINGLE_WORDS)[0]) for x in (a, b))
+    one, two = distinct_windows(a), distinct_windows(b)
     if min(len(one), len(two)) < SIMILARITY * max(len(one), len(two)):
         return False
     shared = len(np.intersect1d(one, two, assume_unique=True))
@@ -212,31 +223,76 @@ def components(links: DataFrame) -> DataFrame:
         before = after
 
 
-def neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different classes that stand within two places of each other in a bucket.
+def outlines(words: DataFrame) -> DataFrame:
+    """doc_id, the number of different ``windows`` and the outline (part0, part1 ...) of each text.
 
-    ``rows`` has bucket, doc_id, class and the document's sketches. A bucket is
-    ordered by the sketches that follow its own, so that the texts most alike
-    stand together. Tasks get ranges of that order, which may cut a large
-    bucket anywhere; a pair parted there meets in its other buckets.
+    Each window flips one bit of the outline, so two texts differ in at least
+    as many windows as their outlines do in bits.
     """
-    place = F.array_position("sketches", F.col("bucket")).cast("int")
-    following = F.slice(F.concat("sketches", "sketches"), place + 1, F.lit(4))
-    ordered = rows.select("bucket", following.alias("following"), "doc_id", "class").repartitionByRange("bucket", "following")
+    parts = [f"part{n}" for n in range(OUTLINE_PARTS)]
+    size = 64 * OUTLINE_PARTS
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((3, 0), np.int64)
         for batch in batches:
-            table = np.hstack((last, np.stack([np.asarray(batch[name]) for name in ("bucket", "doc_id", "class")])))
-            for step in (1, 2):
-                one, two = table[:, :-step], table[:, step:]
-                found = (one[0] == two[0]) & (one[2] != two[2])
-                found[: max(0, last.shape[1] - step)] = False
-                yield pa.RecordBatch.from_arrays([pa.array(one[1, found]), pa.array(two[1, found])], ["a", "b"])
-            last = table[:, -2:]
+            found = [distinct_windows(np.frombuffer(x, np.uint32)) for x in batch["words"].to_pylist()]
+            bits = np.zeros((len(found), size), bool)
+            for row, own in zip(bits, found):
+                row[:] = np.bincount((own % np.uint64(size)).astype(np.int64), minlength=size) & 1
+            packed = np.packbits(bits, axis=1).view(np.int64)
+            columns = [batch["doc_id"], pa.array([len(own) for own in found], pa.int64()), *(pa.array(column) for column in packed.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "windows", *parts])
+
+    return words.select("doc_id", "words").mapInArrow(work, ", ".join(f"{name} long" for name in ("doc_id", "windows", *parts)))
+
 
-    pairs = ordered.sortWithinPartitions("bucket", "following", "doc_id").drop("following").mapInArrow(work, "a long, b long")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+def may_be_alike(one: str, two: str) -> Column:
+    """False only for texts that cannot share 0.8 of their windows, by the outlines in rows ``one`` and ``two``."""
+    bits = sum((F.bit_count(F.col(f"{one}.part{n}").bitwiseXOR(F.col(f"{two}.part{n}"))) for n in range(OUTLINE_PARTS)), F.lit(0))
+    own, other = F.col(f"{one}.windows"), F.col(f"{two}.windows")
+    most = (own + other) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return (F.abs(own - other) <= most) & (bits <= most)
+
+
+def mixed_buckets(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """bucket, doc_id and class of the documents in buckets that hold several classes."""
+    owned = buckets.join(classes, "doc_id", "left").select("bucket", "doc_id", F.coalesce("class", "doc_id").alias("class"))
+    mixed = owned.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("bucket")
+    return store(owned.join(mixed, "bucket"), "near_duplicates")
+
+
+def join_classes(buckets: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:
+    """``classes``, joined wherever two documents of a bucket are alike.
+
+    Documents take turns at being compared with all others of their buckets.
+    The first turn has the document of each bucket that shares most buckets,
+    mostly the original that the others were made from; later turns have more
+    and more documents, the last one all that are left. Pairs that have come
+    into one class meanwhile need no comparison.
+    """
+    rest = mixed_buckets(buckets, classes)
+    largest = rest.groupBy("bucket").count().agg(F.max("count")).first()[0]
+    if largest is None:
+        return classes
+    shares = rest.groupBy("doc_id").agg(F.count("*").alias("shares"))
+    first = rest.join(shares, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("shares", "doc_id")).alias("doc_id"))
+    last = math.ceil(math.log(largest, TURN_GROWTH))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * largest
+    turn = F.when(F.col("first"), 0).otherwise(sum(((drawn >= TURN_GROWTH**n).cast("int") for n in range(1, last)), F.lit(1)))
+    outlined = outlines(words.join(shares, "doc_id", "left_semi"))
+    outlined = store(outlined.join(first.select("doc_id", F.lit(True).alias("first")).distinct(), "doc_id", "left").withColumn("turn", turn), "near_duplicates")
+    for now in range(last + 1):
+        rows = rest.join(outlined, "doc_id")
+        later = (F.col("two.turn") > now) | (F.col("two.doc_id") > F.col("one.doc_id"))
+        across = (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.class") != F.col("two.class"))
+        pairs = rows.where(F.col("turn") == now).alias("one").join(rows.where(F.col("turn") >= now).alias("two"), across & later & may_be_alike("one", "two"))
+        pairs = store(pairs.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct(), "near_duplicates")
+        found = store(verify(pairs, words), "near_duplicates")
+        if not found.isEmpty():
+            classes = components(classes.toDF("a", "b").union(found))
+            rest = mixed_buckets(rest.select("bucket", "doc_id"), classes)
+            if rest.isEmpty():
+                break
+    return classes
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -252,7 +308,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     copies = sketched.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"), F.first("sketches").alias("sketches"))
     copies = store(copies, "near_duplicates")
 
-    # Every member of a bucket is compared with one centre; the same few documents are centres everywhere.
+    # Every member of a bucket is first compared with one centre; the same few documents are centres everywhere.
     members = copies.select(F.col("first").alias("doc_id"), F.explode("sketches").alias("bucket")).repartition("bucket")
     centres = members.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre"), F.count("*").alias("size"))
     buckets = store(members.join(centres.where("size > 1"), "bucket").select("bucket", "doc_id", "centre"), "near_duplicates")
@@ -260,15 +316,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     words = store(word_hashes(involved).dropDuplicates(["doc_id"]), "near_duplicates")
     pairs = buckets.where("doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = store(verify(pairs, words), "near_duplicates")
-    classes = components(links)
-
-    # A bucket may still hold several classes: there, the texts most alike are compared across them.
-    owned = buckets.join(classes, "doc_id", "left").select("bucket", "doc_id", F.coalesce("class", "doc_id").alias("class"))
-    mixed = owned.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("bucket")
-    rest = owned.join(mixed, "bucket").join(copies.select(F.col("first").alias("doc_id"), "sketches"), "doc_id")
-    found = store(verify(neighbours(store(rest, "near_duplicates")), words), "near_duplicates")
-    if not found.isEmpty():
-        classes = components(links.union(found))
+    classes = join_classes(buckets.select("bucket", "doc_id"), components(links), words)
 
     whole = copies.join(classes, F.col("first") == F.col("doc_id"), "left").select("content", F.coalesce("class", "first").alias("class_id"))
     return sketched.select("doc_id", "content").join(whole, "content", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -67,5 +67,23 @@ def test_classes_equal_those_of_all_pairs(documents):
     assert {row.doc_id: row.class_id for row in rows} == {n: root(n) for n in range(len(texts))}
 
 
+def test_copies_alike_only_to_their_original_are_one_class(documents):
+    pick = random.Random(9)
+    word = lambda: "".join(pick.choices("abcdefgh", k=6))
+    original = [word() for _ in range(300)]
+    texts = []
+    for _ in range(1000):
+        copy = list(original)
+        for place in pick.sample(range(300), 6):
+            copy[place] = word()
+        texts.append(" ".join(copy))
+    texts.insert(700, " ".join(original))
+    parts = [shingles(text) for text in texts]
+    alike = lambda n, m: len(parts[n] & parts[m]) >= 0.8 * len(parts[n] | parts[m])
+    assert all(alike(700, n) for n in range(1001)) and sum(alike(0, n) for n in range(1, 1001)) < 100
+    rows = near_duplicates.near_duplicate_classes(documents(texts)).collect()
+    assert {row.class_id for row in rows} == {0} and len(rows) == 1001
+
+
 def test_an_empty_table_has_no_classes(documents):
     assert near_duplicates.near_duplicate_classes(documents([])).count() == 0
