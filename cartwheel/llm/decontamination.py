@@ -2,18 +2,19 @@
 
 Texts are turned into templates: numbers, names and units become typed
 placeholders. Windows of template words are joined by hash between documents
-and benchmark items. A match counts if its slots are filled consistently: where
-the item repeats a value the document does too, and the other way round.
+and benchmark items. Word-for-word windows always count. Others count if their
+slots are filled consistently: where the item repeats a value the document does
+too. Different values may become equal by chance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import text as T
@@ -149,6 +150,35 @@ def find_windows(texts: DataFrame, key: str, widths: list[int], wanted=None) ->
     return texts.select(F.col(key).cast("long"), "text").mapInArrow(work, f"key long, {key} long, place long, values array<long>")
 
 
+def consistent_windows() -> Column:
+    """Places of an occurrence's ``windows`` without those that contradict its ``slots``.
+
+    A value of the item stands for what the document has most often in its
+    place. If two values are equally frequent there, neither is right.
+    """
+
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use(value)``, with the value computed once and not for each element that it is compared with."""
+        return F.transform(F.array(value), use)[0]
+
+    def equal(one: Column, two: Column) -> Column:
+        return (one["own"] == two["own"]) & (one["values"] == two["values"])
+
+    def counted(slot: Column) -> Column:
+        times = F.size(F.filter("slots", lambda other: equal(slot, other)))
+        return F.struct(slot["own"].alias("own"), slot["values"].alias("values"), times.alias("times"))
+
+    def contradicted(fillings: Column) -> Column:
+        rival = lambda one, two: (one["own"] == two["own"]) & (one["values"] != two["values"]) & (one["times"] <= two["times"])
+        return F.filter(fillings, lambda one: F.exists(fillings, lambda two: rival(one, two)))
+
+    def kept(wrong: Column) -> Column:
+        fits = F.filter("windows", lambda window: ~F.exists(window["slots"], lambda slot: F.exists(wrong, lambda other: equal(slot, other))))
+        return F.transform(fits, lambda window: window["at"])
+
+    return once(F.array_distinct(F.transform("slots", counted)), lambda fillings: once(contradicted(fillings), kept))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items (item_id, text) that each document (doc_id, text) holds.
 
@@ -174,16 +204,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "doc_id long, item_id long, share double, verbatim boolean")
 
     # One occurrence of an item: all windows that lie equally far from their places in the item.
-    slots = F.filter(F.arrays_zip("own", "values"), lambda slot: slot["own"] != 0)
+    slots = F.filter(F.arrays_zip("word", "own", "values"), lambda slot: slot["own"] != 0)
     occurrences = (
         hits.join(windows, "key")
-        .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+        .withColumn("word", F.sequence("at", F.col("at") + F.size("own") - 1))
+        .select("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift"), "at", slots.alias("slots"))
+        .groupBy("doc_id", "item_id", "shift")
+        .agg(F.collect_set(F.struct("at", "slots")).alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+        .select("doc_id", "item_id", consistent_windows().alias("at"), F.forall("slots", lambda slot: slot["own"] == slot["values"]).alias("same"))
+        .where(F.size("at") > 0)
     )
-    kinds = [F.size(F.array_distinct(side)) for side in ("slots.own", "slots.values")]
-    consistent = occurrences.where((F.size("slots") == kinds[0]) & (F.size("slots") == kinds[1]))
-    same = F.forall("slots", lambda slot: slot["own"] == slot["values"])
-    matched = consistent.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("matched"), F.bool_or(same).alias("verbatim"))
+    matched = occurrences.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("matched"), F.bool_or("same").alias("verbatim"))
     share = F.col("matched") / F.col("total")
     enough = (share >= MATCHED_SHARE) | (F.col("matched") >= MATCHED_WINDOWS)
     return matched.join(totals, "item_id").where(enough).select("doc_id", "item_id", share.alias("share"), "verbatim")
