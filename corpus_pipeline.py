@@ -10,6 +10,7 @@ tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.llm import decontamination, language_id, near_duplicates, packing, quality_classifier
 from cartwheel.llm.files import store
@@ -31,16 +32,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return language_id.keep_known(docs, docs)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number of its own for each ``row``, as ids may be missing or repeated."""
+    return store(docs.withColumn("row", F.monotonically_increasing_id()), "numbered_rows")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of near duplicates, keep the document with the smallest id."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of near duplicates, keep the document with the smallest id; one without an id only if none has one."""
+    rows = number_rows(docs)
+    classes = near_duplicates.near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = classes.join(rows.select("row", "doc_id"), "row").groupBy("class_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = store(decontamination.find_leaks(docs, read_table(spark, root, "benchmark")), "benchmark_leaks")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs)
+    leaks = decontamination.find_leaks(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    leaks = store(leaks, "benchmark_leaks").select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(leaks, "row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
