@@ -8,7 +8,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, html_text, language_id, near_duplicates, packing, quality_classifier, quality_rules, token_files, warc
+from cartwheel.llm import (
+    decontamination, html_text, language_id, line_dedup, near_duplicates, packing, quality_classifier, quality_rules, token_alignment, token_files, warc
+)
 from cartwheel.session import run_folder
 from cartwheel.sources.tables import table_path
 
@@ -27,9 +29,9 @@ def fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def tokenizer_file() -> str:
-    """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names; by default the word-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -87,3 +89,15 @@ def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of all pages."""
     return html_text.extract(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that others share: lines before, lines dropped, digest of the text left."""
+    kept = line_dedup.drop_shared_lines(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "most_documents")
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece tokenizer correspond in all documents."""
+    aligned = token_alignment.align(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return token_alignment.summarize(aligned)
