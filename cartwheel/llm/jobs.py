@@ -99,5 +99,4 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and of a sentence-piece tokenizer correspond in all documents."""
-    aligned = token_alignment.align(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    return token_alignment.summarize(aligned)
+    return token_alignment.summarize(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

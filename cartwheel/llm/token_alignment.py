@@ -34,7 +34,7 @@ from cartwheel.llm.tokenization import WordEncoder
 #: Text that is aligned at once, unless a single text is longer.
 PART_BYTES = 1 << 20
 #: Ids a worker remembers before it starts again.
-REMEMBERED_IDS = 1 << 22
+REMEMBERED_IDS = 1 << 20
 #: White space beyond ASCII, which a tokenizer joins with plain spaces: such texts are encoded whole.
 _OTHER_SPACE = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
@@ -63,6 +63,15 @@ class RunEncoder(WordEncoder):
         super()._forget()
         self.exact = np.zeros(0, bool)
 
+    def _spelled(self, runs: list[str], ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether the tokens of each run spell it. Mostly all do, which one comparison and the lengths show."""
+        written = [run.encode() for run in runs]
+        bounds = np.concatenate(([0], np.cumsum(self.sizes[ids])))[np.concatenate(([0], ends))]
+        spelled = b"".join(map(self.spelling.__getitem__, ids.tolist()))
+        if spelled == b"".join(written) and np.array_equal(np.diff(bounds), [len(x) for x in written]):
+            return np.ones(len(runs), bool)
+        return np.array([spelled[start:end] == x for start, end, x in zip(bounds.tolist(), bounds[1:].tolist(), written)], bool)
+
     def run_ids(self, runs: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids, where each run's begin (and the last end), and whether its tokens spell each run."""
         if self.filled > REMEMBERED_IDS:
@@ -71,9 +80,9 @@ class RunEncoder(WordEncoder):
         new = [run for run in types if run not in self.known]
         if new:
             found = self.encode_runs(new)
-            exact = [b"".join([self.spelling[x] for x in ids]) == run.encode() for run, ids in zip(new, found)]
-            self._remember(new, np.fromiter(chain.from_iterable(found), self.dtype), np.cumsum([len(x) for x in found]))
-            self.exact = np.concatenate((self.exact, exact))
+            ids, ends = np.array(list(chain.from_iterable(found)), self.dtype), np.cumsum([len(x) for x in found])
+            self._remember(new, ids, ends)
+            self.exact = np.concatenate((self.exact, self._spelled(new, ids, ends)))
         index = np.fromiter(map(self.known.__getitem__, types), np.int64, len(types))[np.asarray(runs.indices)]
         return *self._gather(index), self.exact[index]
 
@@ -155,26 +164,32 @@ def overlaps(a_starts: np.ndarray, b_starts: np.ndarray) -> pd.DataFrame:
     return pd.concat([under_a[["a", "b"]], apart[["a", "b"]]], ignore_index=True)
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into rows with a bounded amount of text."""
+    for batch in batches:
+        for block in T.blocks(batch["text"], PART_BYTES):
+            yield batch.slice(block.first, len(block.bounds) - 1)
+
+
 def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """Tokens of each text by two tokenizers, in the smallest groups that stand for the same bytes.
 
     ``a_path`` names a byte-level tokenizer's file, ``b_path`` a sentence-piece
-    model that puts a space before each text; A gets the same space. Strings of special tokens are
-    plain text. Returns doc_id, a_ids and b_ids, and for each group how many
-    tokens of either side it has: a_sizes and b_sizes. A text that is null or empty, or
-    that a tokenizer doesn't give back byte for byte, has empty lists. Each
-    row is aligned by itself, whatever its id; memory follows the longest text.
+    model that puts a space before each text; A gets the same space. Strings of
+    special tokens are plain text. Returns doc_id, a_ids and b_ids, and for each
+    group how many tokens of either side it has: a_sizes and b_sizes. A text
+    that is null or empty, or that a tokenizer doesn't give back byte for byte,
+    has empty lists. Each row is aligned by itself, whatever its id; memory
+    follows the longest text.
     """
 
-    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = encoders(a_path, b_path)
-        for batch in batches:
-            for block in T.blocks(batch["text"], PART_BYTES):
-                part = batch.slice(block.first, len(block.bounds) - 1)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *align_texts(part["text"], both)], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+        for part in parts(batches):
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *align_texts(part["text"], both)], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-    return docs.select("doc_id", "text").mapInArrow(batches_of, schema)
+    return docs.select("doc_id", "text").mapInArrow(align_rows, schema)
 
 
 def align_texts(texts: pa.Array, both: tuple[RunEncoder, RunEncoder]) -> list[pa.Array]:
@@ -204,29 +219,15 @@ def align_texts(texts: pa.Array, both: tuple[RunEncoder, RunEncoder]) -> list[pa
 
 
 class Groups:
-    """The columns of ``align`` for some rows, as flat arrays."""
+    """What ``align_texts`` returns, as flat arrays."""
 
-    def __init__(self, batch: pa.RecordBatch):
-        columns = [batch[name] for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
+    def __init__(self, columns: list[pa.Array]):
         self.a_ids, self.b_ids, self.a_sizes, self.b_sizes = (np.asarray(x.flatten()).astype(np.int64) for x in columns)
-        self.a_bounds, self.b_bounds, self.bounds, _ = (np.asarray(x.offsets).astype(np.int64) - x.offsets[0].as_py() for x in columns)
-        #: The last token of A and of B in each group, which end together: A's id in the upper 32 bits.
-        self.links = self.a_ids[np.cumsum(self.a_sizes) - 1] << 32 | self.b_ids[np.cumsum(self.b_sizes) - 1]
-
-
-def count_links(aligned: DataFrame) -> DataFrame:
-    """How often tokens of A and B end together: a_id, b_id and links.
-
-    The shorter of two such tokens ends the longer one, so a vocabulary has
-    fewer such pairs than its tokens have bytes, however large the corpus is.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links, times = np.unique(Groups(batch).links, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(links >> 32), pa.array(links & 0xFFFFFFFF), pa.array(times)], ["a_id", "b_id", "links"])
+        self.a_bounds, self.b_bounds, self.bounds, _ = (np.asarray(x.offsets).astype(np.int64) for x in columns)
 
-    return aligned.mapInArrow(count, "a_id long, b_id long, links long").groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
+    def links(self) -> np.ndarray:
+        """The ids of the last token of A and of B in each group, which end together."""
+        return np.column_stack((self.a_ids[np.cumsum(self.a_sizes) - 1], self.b_ids[np.cumsum(self.b_sizes) - 1]))
 
 
 class GroupTexts:
@@ -255,30 +256,67 @@ class GroupTexts:
         return [sha256(x[:-1].encode()).hexdigest() if x else "" for x in joined]
 
 
-def summarize(aligned: DataFrame) -> DataFrame:
-    """Per document: tokens, groups, and how well its links agree with those of the corpus.
+def _stored_links(batch: pa.RecordBatch, id_type: str) -> tuple[np.ndarray, np.ndarray]:
+    """Links as one number each, A's id in the upper 32 bits, and where each row's begin."""
+    _, offsets, data = batch["links"].buffers()
+    size = 2 * np.dtype(id_type).itemsize
+    bounds = np.frombuffer(offsets, np.int32)[batch["links"].offset :][: len(batch) + 1]
+    ids = np.frombuffer(data, id_type, (bounds[-1] - bounds[0]) // size * 2, bounds[0]) if data else np.zeros(0, id_type)
+    return ids[::2].astype(np.int64) << 32 | ids[1::2], (bounds - bounds[0]) // size
+
+
+def count_links(linked: DataFrame, id_type: str) -> DataFrame:
+    """How often the corpus links two ids: ``link`` and ``times``.
+
+    The shorter of two tokens that end together ends the longer one, so there
+    are fewer such pairs than the tokens of both vocabularies have bytes,
+    however large the corpus is.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links, times = np.unique(_stored_links(batch, id_type)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(times)], ["link", "times"])
+
+    return linked.select("links").mapInArrow(count, "link long, times long").groupBy("link").agg(F.sum("times").alias("times"))
+
+
+def summarize(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """Align all texts as ``align`` does; per document, how well its links agree with those of the corpus.
 
     A link is a pair of tokens that end together, and its count is how often
     the corpus links the two ids. Returns doc_id, n_a, n_b, n_groups, n_links,
-    n_best (links whose count no other link of the same B id exceeds), count_sum (over
-    links) and groups_sha256. The alignment is written to the shared folder once.
+    n_best (links whose count no other link of the same B id exceeds),
+    count_sum (over links) and groups_sha256. Counts, links and digests are
+    written to the shared folder once.
     """
-    kept = store(aligned, "alignment")
-    counted = count_links(kept).toPandas().sort_values(["a_id", "b_id"])
-    best = (counted["links"] == counted.groupby("b_id")["links"].transform("max")).to_numpy(bool)
-    table = (counted["a_id"].to_numpy(np.int64) << 32 | counted["b_id"].to_numpy(np.int64), counted["links"].to_numpy(np.int64), best)
-    known = kept.sparkSession.sparkContext.broadcast(table)
-
-    def summarize_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, times, best = known.value
-        texts = GroupTexts()
+    vocabulary = max(Tokenizer.from_file(a_path).get_vocab_size(), sentencepiece.SentencePieceProcessor(model_file=b_path).get_piece_size())
+    id_type = "<u2" if vocabulary <= 1 << 16 else "<u4"
+    counts = ["n_a", "n_b", "n_groups"]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both, texts = encoders(a_path, b_path), GroupTexts()
+        for part in parts(batches):
+            groups = Groups(align_texts(part["text"], both))
+            links = groups.links().astype(id_type)
+            edges = pa.py_buffer((groups.bounds * 2 * links.itemsize).astype(np.int32))
+            columns = [pa.array(np.diff(x)) for x in (groups.a_bounds, groups.b_bounds, groups.bounds)]
+            columns += [pa.Array.from_buffers(pa.binary(), len(part), [None, edges, pa.py_buffer(links.tobytes())]), pa.array(texts.digests(groups), pa.string())]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], ["doc_id", *counts, "links", "groups_sha256"])
+
+    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, n_groups long"
+    linked = store(docs.select("doc_id", "text").mapInArrow(link, f"{key}, links binary, groups_sha256 string"), "alignment")
+    counted = count_links(linked, id_type).toPandas().sort_values("link")
+    best = counted["times"] == counted.groupby(counted["link"] & 0xFFFFFFFF)["times"].transform("max")
+    known = docs.sparkSession.sparkContext.broadcast((counted["link"].to_numpy(np.int64), counted["times"].to_numpy(np.int64), best.to_numpy(bool)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_links, times, best = known.value
         for batch in batches:
-            groups = Groups(batch)
-            places = np.searchsorted(links, groups.links)
-            sizes = np.diff(groups.bounds)
-            columns = [np.diff(groups.a_bounds), np.diff(groups.b_bounds), sizes, sizes, T.counts(best[places], groups.bounds), T.counts(times[places], groups.bounds)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns), pa.array(texts.digests(groups), pa.string())], names)
-
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    types = [kept.schema["doc_id"].dataType.simpleString(), *["long"] * 6, "string"]
-    return kept.mapInArrow(summarize_rows, ", ".join(map(" ".join, zip(names, types))))
+            links, bounds = _stored_links(batch, id_type)
+            places = np.searchsorted(all_links, links)
+            sums = [pa.array(T.counts(values[places], bounds)) for values in (best, times)]
+            columns = [batch["doc_id"], *(batch[name] for name in counts), batch["n_groups"], *sums, batch["groups_sha256"]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", *counts, "n_links", "n_best", "count_sum", "groups_sha256"])
+
+    return linked.mapInArrow(compare, f"{key}, n_links long, n_best long, count_sum long, groups_sha256 string")
