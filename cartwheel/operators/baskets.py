@@ -27,6 +27,12 @@ def pair_order() -> list:
     return [F.desc("count"), F.asc("ProductA"), F.asc("ProductB")]
 
 
+def order_items(purchases: DataFrame) -> DataFrame:
+    """``OrderId, ProductId``: the distinct products of all valid rows sharing the order id."""
+    ids = valid_purchases(purchases).select("OrderId", F.explode("Products.ProductId").alias("ProductId"))
+    return ids.where("ProductId is not null").distinct()
+
+
 def order_baskets(purchases: DataFrame) -> DataFrame:
     """``OrderId, product_set``: the sorted distinct product ids of every valid row sharing the id.
 
@@ -39,19 +45,19 @@ def order_baskets(purchases: DataFrame) -> DataFrame:
     return ids.groupBy("OrderId").agg(F.array_sort(F.collect_set("ProductId")).alias("product_set"))
 
 
-def basket_pairs(baskets: DataFrame, split_above: int = LARGE_BASKET) -> DataFrame:
-    """``OrderId, ProductA, ProductB`` for every pair of a sorted ``product_set``, ProductA < ProductB.
+def basket_pairs(items: DataFrame, split_above: int = LARGE_BASKET) -> DataFrame:
+    """``OrderId, ProductA, ProductB`` for every pair of products in a basket, ProductA < ProductB.
 
-    A basket of n products gives n(n-1)/2 rows. Ordinary baskets pair each
-    product with the products after it through two streaming generators, with
-    no shuffle. Baskets with more than ``split_above`` products (a hot order
-    id merges many rows) are paired by a salted self-join instead, so that
-    one basket's pairs are produced by many tasks rather than one.
+    ``items`` has one row per order and product, each once. A basket of n
+    products gives n(n-1)/2 rows. Ordinary baskets are gathered, and each
+    product is paired with those after it by two streaming generators. Baskets
+    of more than ``split_above`` products (a hot order id merges many rows)
+    are never gathered: a salted self-join spreads their pairs over many tasks.
     """
-    sized = baskets.select("OrderId", "product_set", F.size("product_set").alias("_n"))
-    small = sized.filter(F.col("_n") <= F.lit(split_above))
-    large = sized.filter(F.col("_n") > F.lit(split_above))
-    return _generated_pairs(small).unionByName(_joined_pairs(large, ANCHOR_BUCKET))
+    sizes = items.groupBy("OrderId").agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") > split_above)
+    gathered = items.join(large, "OrderId", "left_anti").groupBy("OrderId").agg(F.array_sort(F.collect_list("ProductId")).alias("product_set"))
+    return _generated_pairs(gathered).unionByName(_joined_pairs(items.join(large, "OrderId"), ANCHOR_BUCKET))
 
 
 def _generated_pairs(baskets: DataFrame) -> DataFrame:
@@ -60,30 +66,27 @@ def _generated_pairs(baskets: DataFrame) -> DataFrame:
     return anchored.select("OrderId", "ProductA", F.explode(rest).alias("ProductB"))
 
 
-def _joined_pairs(baskets: DataFrame, chunk: int) -> DataFrame:
-    """Pairs of large baskets: anchors split into ceil(n / chunk) buckets, each joined with the whole basket.
+def _joined_pairs(items: DataFrame, chunk: int) -> DataFrame:
+    """Pairs of large baskets, given each product with its basket's size ``_n``.
 
-    Each (order, bucket) join group holds about ``chunk`` anchors against the
-    basket's n items, so the n(n-1)/2 pairs spread evenly over the buckets;
-    the replicated side holds n x n / chunk rows. The basket's products are
-    dealt out over the session's shuffle partitions before they are replicated,
-    and the anchors by bucket: the inputs are small, and adaptive execution
-    would otherwise merge them into one task that emits every row. The join is forced to sort-merge: the
-    replicated side grows with n squared, which size estimates of generated
-    rows do not show, so it must never be broadcast.
+    The anchors of a basket are dealt by hash into ceil(n / chunk) buckets,
+    each joined with the whole basket. A join group holds about ``chunk``
+    anchors against n items, so the pairs spread evenly over the buckets; the
+    replicated side holds n x n / chunk rows. Both inputs are small before
+    that, and adaptive execution would merge them into one task that emits
+    every row, so they are dealt over the session's shuffle partitions first.
+    The join is a sort-merge join: the replicated side grows with n squared,
+    which size estimates of generated rows don't show, so it must never be
+    broadcast.
     """
     buckets = F.ceil(F.col("_n") / F.lit(chunk)).cast("int")
-    items = baskets.select("OrderId", buckets.alias("_b"), F.posexplode("product_set").alias("_i", "_p"))
-    anchors = items.select("OrderId", (F.col("_i") % F.col("_b")).alias("_salt"), "_i", F.col("_p").alias("ProductA"))
-    spread = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    anchors = anchors.repartition(spread, "OrderId", "_salt")
-    partners = items.repartition(spread, "OrderId", "_i").select(
-        "OrderId",
-        F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt"),
-        F.col("_i").alias("_j"),
-        F.col("_p").alias("ProductB"),
+    spread = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("ProductId"), buckets).cast("int").alias("_salt")
+    anchors = items.select("OrderId", salt, F.col("ProductId").alias("ProductA")).repartition(spread, "OrderId", "_salt")
+    partners = items.repartition(spread, "OrderId", "ProductId").select(
+        "OrderId", F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_salt"), F.col("ProductId").alias("ProductB")
     )
-    joined = anchors.join(partners.hint("merge"), ["OrderId", "_salt"]).filter(F.col("_i") < F.col("_j"))
+    joined = anchors.join(partners.hint("merge"), ["OrderId", "_salt"]).filter(F.col("ProductA") < F.col("ProductB"))
     return joined.select("OrderId", "ProductA", "ProductB")
 
 
@@ -95,7 +98,7 @@ def pair_counts(pairs: DataFrame) -> DataFrame:
 
 def purchase_pair_counts(purchases: DataFrame) -> DataFrame:
     """Pair counts straight from purchases: baskets, their pairs, then the count per pair."""
-    return pair_counts(basket_pairs(order_baskets(purchases)))
+    return pair_counts(basket_pairs(order_items(purchases)))
 
 
 def top_pairs(counts: DataFrame, k: int = DEFAULT_TOP_PAIRS) -> DataFrame:

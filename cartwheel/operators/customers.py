@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.operators.baskets import basket_pairs, order_baskets
+from cartwheel.operators.baskets import basket_pairs, order_items
 from cartwheel.operators.quality import valid_purchases
 from cartwheel.operators.sales import order_lines
 
@@ -101,7 +101,7 @@ def customer_recommendations(purchases: DataFrame, k: int = 10) -> DataFrame:
     then joined with their partners and summed up before the ranking.
     """
     own = order_lines(valid_purchases(purchases), ["UserId"], ["ProductId"]).where("ProductId is not null").distinct()
-    pairs = basket_pairs(order_baskets(purchases)).groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("n"))
+    pairs = basket_pairs(order_items(purchases)).groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("n"))
     partners = pairs.union(pairs.select("ProductB", "ProductA", "n")).toDF("ProductId", "other", "n")
     scores = own.join(partners, "ProductId").groupBy("UserId", F.col("other").alias("ProductId")).agg(F.sum("n").alias("Score"))
     rank = F.row_number().over(Window.partitionBy("UserId").orderBy(F.desc("Score"), "ProductId"))

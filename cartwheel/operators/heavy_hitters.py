@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.baskets import pair_order, basket_pairs, order_baskets
+from cartwheel.operators.baskets import basket_pairs, order_items, pair_order
 from cartwheel.operators.quality import valid_purchases
 from cartwheel.operators.sales import order_lines
 
@@ -40,15 +40,14 @@ def approx_pair_counts(purchases: DataFrame, support: float = DEFAULT_PAIR_SUPPO
     most (mean basket size / support) ids; the semi-join that applies it is
     broadcast by adaptive execution only when its measured size allows.
     """
-    baskets = order_baskets(purchases)
-    multi = baskets.filter(F.size("product_set") >= 2)
+    items = order_items(purchases)
+    multi = items.groupBy("OrderId").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     threshold = F.lit(float(support)) * multi.agg(F.count(F.lit(1))).scalar().cast("double")
-    items = multi.select("OrderId", F.explode("product_set").alias("ProductId"))
+    items = items.join(multi, "OrderId", "left_semi")
     frequent = items.groupBy("ProductId").agg(F.count(F.lit(1)).alias("_baskets"))
     frequent = frequent.filter(F.col("_baskets") >= threshold).select("ProductId")
     kept = items.join(frequent, "ProductId", "left_semi")
-    pruned = kept.groupBy("OrderId").agg(F.array_sort(F.collect_list("ProductId")).alias("product_set"))
-    counts = basket_pairs(pruned).groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("count"))
+    counts = basket_pairs(kept).groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("count"))
     return counts.filter(F.col("count") >= threshold).orderBy(*pair_order())
 
 

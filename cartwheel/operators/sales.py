@@ -90,7 +90,7 @@ def payment_share_by_line(purchases: DataFrame) -> DataFrame:
     lines = lines.select("PaymentType", F.explode("Products.ProductId").alias("_p"))
     per_type = lines.groupBy("PaymentType").agg(F.count(F.lit(1)).alias("lines"))
     total = per_type.agg(F.sum("lines")).scalar()
-    tenths = F.floor((2000 * F.col("lines") + total).cast("decimal(38,0)") / (2 * total).cast("decimal(38,0)"))
+    tenths = F.call_function("div", 2000 * F.col("lines") + total, 2 * total)
     return per_type.select("PaymentType", "lines", (tenths / 10).cast("double").alias("pct")).orderBy(
         F.desc("lines"), F.asc_nulls_first("PaymentType")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURE_COLUMNS = [("TotalSpending", "z_spending"), ("OrderCount", "z_orders")]
@@ -34,6 +34,29 @@ def _one_segment_per_point(scored: DataFrame, points: DataFrame) -> DataFrame:
     return scored.join(F.broadcast(numbering), keys).select("UserId", "TotalSpending", "OrderCount", "Segment")
 
 
+def _nearest(centres: list[tuple[float, ...]]) -> Column:
+    """The number of the centre nearest to a customer's z-scores."""
+    targets = [target for _, target in FEATURE_COLUMNS]
+    distance = lambda centre: sum((F.col(target) - x) * (F.col(target) - x) for target, x in zip(targets, centre))
+    return F.array_min(F.array(*[F.struct(distance(centre).alias("d"), F.lit(i).alias("i")) for i, centre in enumerate(centres)]))["i"]
+
+
+def settle(scored: DataFrame, centres: list[tuple[float, ...]]) -> list[tuple[float, ...]]:
+    """Move the centres to the means of their customers until no customer changes to another centre.
+
+    Each round is one aggregation that returns a row per centre. Every change
+    brings customers nearer to their centres, so the rounds come to an end.
+    """
+    while True:
+        means = scored.groupBy(_nearest(centres).alias("i")).agg(*[F.avg(target) for _, target in FEATURE_COLUMNS]).collect()
+        moved = list(centres)
+        for i, *mean in means:
+            moved[i] = tuple(mean)
+        if scored.where(_nearest(moved) != _nearest(centres)).isEmpty():
+            return moved
+        centres = moved
+
+
 def standardize_features(features: DataFrame) -> DataFrame:
     """Add ``z_spending`` and ``z_orders``: (x - mean) / population standard deviation.
 
@@ -68,9 +91,9 @@ def segment_customers(
     cluster empty although there are k distinct points is re-seeded. Segments
     are renumbered by ascending mean TotalSpending; the renumbering table has
     k rows. With at most k distinct customers (none included), each distinct
-    point is a segment of its own and k-means is not run. A run that doesn't
-    settle within ``max_iter`` rounds, or leaves clusters empty for every seed
-    tried, is a ``RuntimeError``.
+    point is a segment of its own and k-means is not run. A run that hasn't
+    settled after ``max_iter`` rounds goes on from its last centres. If every seed
+    tried leaves a cluster empty, that is a ``RuntimeError``.
 
     The scored customers are written to the checkpoint folder once; every step
     reads them from there.
@@ -86,9 +109,11 @@ def segment_customers(
         model = KMeans(
             k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_cluster"
         ).fit(vectors)
+        labelled = model.transform(vectors)
         if model.summary.numIter >= max_iter:
-            raise RuntimeError(f"the segments still change after {max_iter} rounds")
-        labelled = model.transform(vectors).select("UserId", "TotalSpending", "OrderCount", "_cluster")
+            centres = settle(scored, [tuple(map(float, centre)) for centre in model.clusterCenters()])
+            labelled = scored.withColumn("_cluster", _nearest(centres))
+        labelled = labelled.select("UserId", "TotalSpending", "OrderCount", "_cluster")
         if _all_segments_used(labelled, vectors, k):
             break
     else:

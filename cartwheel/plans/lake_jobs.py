@@ -125,7 +125,7 @@ def order_baskets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return baskets.basket_pairs(baskets.order_baskets(lake(spark, root)))
+    return baskets.basket_pairs(baskets.order_items(lake(spark, root)))
 
 
 def pair_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -114,8 +114,8 @@ def route_batch(
         if invalid is not None:
             invalid.unpersist()
     if deliver is not None:
-        written = read_zone(batch.sparkSession, zones.outbox, OUTBOX).filter(F.col("batch_id") == F.lit(batch_id))
-        deliver_best_effort(written, deliver)
+        # The batch's own folder alone: the outbox keeps the alerts of all batches.
+        deliver_best_effort(read_zone(batch.sparkSession, f"{zones.outbox}/batch_id={int(batch_id)}", OUTBOX), deliver)
 
 
 def route_purchases(

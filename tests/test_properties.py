@@ -33,9 +33,8 @@ def test_upsert_replaces_and_is_idempotent(spark, target, updates):
 @SLOW
 @given(products=st.lists(st.sampled_from(["1", "10", "9", "2", "A", "a", " 7"]), max_size=7))
 def test_basket_pairs_count(spark, products):
-    df = spark.createDataFrame([("o", products)], "OrderId string, product_set array<string>")
-    prepared = df.select("OrderId", F.array_sort(F.array_distinct("product_set")).alias("product_set"))
-    pairs = [(r.ProductA, r.ProductB) for r in baskets.basket_pairs(prepared).collect()]
+    items = spark.createDataFrame([("o", product) for product in products], "OrderId string, ProductId string").distinct()
+    pairs = [(r.ProductA, r.ProductB) for r in baskets.basket_pairs(items).collect()]
     distinct = sorted(set(products))
     assert sorted(pairs) == sorted(itertools.combinations(distinct, 2))
     assert all(a < b for a, b in pairs)
@@ -51,6 +50,16 @@ def test_lossless_split_gives_back_the_input(spark, rows):
     assert as_multiset(back.collect()) == as_multiset(df.collect())
 
 
+def test_payment_shares_are_rounded_once(spark):
+    """25,000 of 10,000,001 lines are 0.24999...%: 0.2, not 0.3 by way of 0.25."""
+    line = "named_struct('ProductId', 'p', 'ItemCount', 1, 'ItemPrice', 1d, 'ItemDiscount', 0d)"
+    order = f"SELECT 's' SessionId, 'u' UserId, 'o' OrderId, 1d TotalPrice, {{}} PaymentType, array_repeat({line}, {{}}) Products"
+    lines = spark.range(100).selectExpr("id").join(spark.sql(order.format("'A'", 99_750)))
+    rows = lines.drop("id").union(spark.sql(order.format("'B'", 25_000))).union(spark.sql(order.format("'A'", 1)))
+    shares = {r.PaymentType: (r.lines, r.pct) for r in sales.payment_share_by_line(rows).collect()}
+    assert shares == {"A": (9_975_001, 99.8), "B": (25_000, 0.2)}
+
+
 def test_heavy_hitter_bounds(spark, sf001):
     lake = lake_jobs.lake(spark, sf001)
     support = 0.004
@@ -74,10 +83,9 @@ def test_pair_bounds(spark, sf001):
 
 def test_large_baskets_split_across_tasks(spark):
     products = [f"p{i:03d}" for i in range(60)]
-    baskets_frame = spark.createDataFrame(
-        [("big", products), ("small", ["a", "b", "c"]), ("one", ["z"])], "OrderId string, product_set array<string>"
-    )
-    got = [tuple(r) for r in baskets.basket_pairs(baskets_frame, split_above=7).collect()]
+    orders = {"big": products, "small": ["a", "b", "c"], "one": ["z"]}
+    items = spark.createDataFrame([(order, x) for order, held in orders.items() for x in held], "OrderId string, ProductId string")
+    got = [tuple(r) for r in baskets.basket_pairs(items, split_above=7).collect()]
     expected = [("big", a, b) for a, b in itertools.combinations(products, 2)]
     expected += [("small", a, b) for a, b in itertools.combinations(["a", "b", "c"], 2)]
     assert sorted(got) == sorted(expected)

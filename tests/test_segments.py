@@ -2,8 +2,6 @@
 
 import math
 
-import pytest
-
 from cartwheel.operators import segments
 from cartwheel.plans import lake_jobs
 
@@ -66,6 +64,12 @@ def test_no_customers_and_one_customer(spark):
     assert [(r.UserId, r.Segment) for r in one] == [("a", 0)]
 
 
-def test_an_unfinished_run_is_an_error(spark):
-    with pytest.raises(RuntimeError, match="still change"):
-        segments.segment_customers(spark.createDataFrame(NINE, SCHEMA), max_iter=1)
+def test_a_run_out_of_rounds_goes_on_from_its_centres(spark):
+    rows = [(f"u{n}", float(n * n), n % 7) for n in range(200)]
+    features = spark.createDataFrame(rows, SCHEMA)
+    labelled = {r.UserId: r.Segment for r in segments.segment_customers(features, k=4, max_iter=1).collect()}
+    points = {r.UserId: (r.z_spending, r.z_orders) for r in segments.standardize_features(features).collect()}
+    members = [[points[user] for user, segment in labelled.items() if segment == i] for i in range(4)]
+    centres = [tuple(sum(x) / len(x) for x in zip(*some)) for some in members]
+    for user, segment in labelled.items():
+        assert math.dist(points[user], centres[segment]) <= min(math.dist(points[user], centre) for centre in centres) + 1e-9

@@ -15,7 +15,7 @@ from cartwheel.session import run_folder
 from cartwheel.sources.sinks import SnapshotTable
 from cartwheel.sources.tables import read_event_counts, read_event_log, read_topic_table, table_path
 from cartwheel.sources.topics import recorded_topic_stream
-from cartwheel.streaming import events as event_streams
+from cartwheel.streaming import events as event_streams, routing
 from cartwheel.streaming.routing import Zones, read_metrics, read_outbox, read_quarantine_zone, read_valid_zone, route_batch
 from tests.helpers import as_multiset
 from tests.literal import PURCHASE_BATCH, event, topic
@@ -110,6 +110,16 @@ def test_replayed_batch_stores_nothing_twice(spark):
     assert read_outbox(spark, zones).count() == 1
 
 
+def test_delivery_sends_the_alerts_of_its_own_batch(spark, monkeypatch):
+    zones = Zones(run_folder(spark, "test_own_batch"))
+    read, sent = [], []
+    monkeypatch.setattr(routing, "deliver_best_effort", lambda payloads, deliver: sent.append((payloads.count(), payloads.inputFiles())))
+    for batch_id, values in ((0, PURCHASE_BATCH), (1, PURCHASE_BATCH), (2, PURCHASE_BATCH[:1])):
+        route_batch(topic(spark, values), batch_id, zones, deliver=read.append)
+    assert [count for count, _ in sent] == [1, 1, 0]
+    assert all("batch_id=1" in path for path in sent[1][1])
+
+
 def test_failing_delivery_never_fails_the_batch(spark):
     out = run_folder(spark, "test_delivery")
 
