@@ -9,6 +9,8 @@ speculative task therefore never damages what another one wrote.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 import numpy as np
 from pyarrow import fs
@@ -17,14 +19,36 @@ from pyspark.sql import DataFrame
 from cartwheel.session import run_folder
 
 
+#: Folders of the tables stored inside ``store_alone`` so far.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
+
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back: later steps don't compute it again."""
     spark = df.sparkSession
     path = run_folder(spark, job)
+    if (made := _on_the_way.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_alone(make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """Store the table that ``make`` returns, then drop those that it stored on the way there."""
+    made: list[str] = []
+    outside = _on_the_way.set(made)
+    try:
+        table = make()
+    finally:
+        _on_the_way.reset(outside)
+    result = store(table, job)
+    jvm, hadoop = result.sparkSession.sparkContext._jvm, result.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for folder in made:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(hadoop).delete(path, True)
+    return result
+
+
 def located(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 

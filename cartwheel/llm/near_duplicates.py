@@ -15,7 +15,6 @@ are compared, except those whose outlines rule out that they are alike.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import md5
 
@@ -26,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import text as T
-from cartwheel.llm.files import store
+from cartwheel.llm.files import store, store_alone
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -108,46 +107,46 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, content binary, sketches array<long>")
 
 
+def _equal_run(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two texts have in common at their beginnings, looked at in growing pieces."""
+    start, step, most = 0, 32, min(len(a), len(b))
+    while start < most:
+        unequal = a[start : min(start + step, most)] != b[start : min(start + step, most)]
+        first = int(unequal.argmax())
+        if unequal[first]:
+            return start + first
+        start, step = start + step, 2 * step
+    return most
+
+
 def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     """Word insertions and deletions between two texts, if at most ``most`` are needed.
 
-    Only diagonals within the band are followed. For each number of edits, the
-    farthest point on each diagonal is kept; a run of equal words is passed at
-    once by looking up the diagonal's next difference.
+    Only diagonals within the band are followed. For each number of edits,
+    nothing but the farthest point on each diagonal is kept.
     """
     for turn in (1, -1, 1):  # equal beginnings and ends need no alignment
-        a, b, shorter = a[::turn], b[::turn], min(len(a), len(b))
-        unequal = np.flatnonzero(a[:shorter] != b[:shorter])
-        equal = int(unequal[0]) if len(unequal) else shorter
+        a, b = a[::turn], b[::turn]
+        equal = _equal_run(a, b)
         a, b = a[equal:], b[equal:]
     if not len(a) or not len(b):
         return len(a) + len(b) if len(a) + len(b) <= most else None
     if abs(len(a) - len(b)) > most:
         return None
-    differences: dict[int, list[int]] = {}
-
-    def slide(x: int, diagonal: int) -> int:
-        found = differences.get(diagonal)
-        if found is None:
-            first = max(0, diagonal)
-            length = min(len(a) - first, len(b) - first + diagonal)
-            unequal = a[first : first + length] != b[first - diagonal : first - diagonal + length]
-            found = differences[diagonal] = [*(np.flatnonzero(unequal) + first).tolist(), first + length]
-        return max(x, found[min(bisect_left(found, x), len(found) - 1)])
-
     goal = len(a) - len(b)
-    farthest = {1: 0}
+    middle = most + 1
+    farthest = np.full(2 * most + 3, -1, np.int64)
+    farthest[middle + 1] = 0
     for edits in range(most + 1):
-        for diagonal in range(-edits, edits + 1, 2):
-            if diagonal == -edits or (diagonal != edits and farthest.get(diagonal - 1, -1) < farthest.get(diagonal + 1, -1)):
-                x = farthest.get(diagonal + 1, 0)
-            else:
-                x = farthest[diagonal - 1] + 1
-            if x <= len(a) and x - diagonal <= len(b):
-                x = slide(x, diagonal)
-            farthest[diagonal] = x
-            if diagonal == goal and x >= len(a):
-                return edits
+        diagonals = np.arange(-edits, edits + 1, 2)
+        x = np.maximum(farthest[middle + diagonals + 1], farthest[middle + diagonals - 1] + 1)
+        y = x - diagonals
+        inside = np.flatnonzero((x < len(a)) & (y < len(b)))
+        for place in inside[a[x[inside]] == b[y[inside]]].tolist():
+            x[place] += _equal_run(a[x[place] :], b[y[place] :])
+        farthest[middle + diagonals] = x
+        if farthest[middle + goal] >= len(a) and (edits - goal) % 2 == 0 and abs(goal) <= edits:
+            return edits
     return None
 
 
@@ -301,8 +300,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text. Texts with the same words in the same order
     are one class, and so are texts joined by verified pairs. Null texts and
     texts without words are alike to nothing but themselves. Repeated rows
-    stay repeated; rows with a null doc_id are left out.
+    stay repeated; rows with a null doc_id are left out. Only the result stays
+    in the shared folder.
     """
+    return store_alone(lambda: _classes(docs), "near_duplicate_classes")
+
+
+def _classes(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     sketched = store(sketches(docs), "near_duplicates")
     copies = sketched.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"), F.first("sketches").alias("sketches"))
@@ -312,8 +316,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     members = copies.select(F.col("first").alias("doc_id"), F.explode("sketches").alias("bucket")).repartition("bucket")
     centres = members.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre"), F.count("*").alias("size"))
     buckets = store(members.join(centres.where("size > 1"), "bucket").select("bucket", "doc_id", "centre"), "near_duplicates")
-    involved = docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
-    words = store(word_hashes(involved).dropDuplicates(["doc_id"]), "near_duplicates")
+    involved = store(buckets.select("doc_id").distinct(), "near_duplicates")
+    words = store(word_hashes(docs.join(involved, "doc_id", "left_semi")), "near_duplicates")
+    if words.count() > involved.count():  # repeated ids: any of their texts stands for all
+        words = store(words.dropDuplicates(["doc_id"]), "near_duplicates")
     pairs = buckets.where("doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = store(verify(pairs, words), "near_duplicates")
     classes = join_classes(buckets.select("bucket", "doc_id"), components(links), words)

@@ -23,6 +23,8 @@ from cartwheel.llm.tokenization import encoder
 
 #: Fillings looked at for one largest piece before the best one so far is taken.
 SEARCH_STEPS = 4_000
+#: Sequences at the end of a plan that are packed once more, all together.
+REPACKED = 16
 #: Pieces of equal length that are numbered together in one task.
 RANKED_TOGETHER = 50_000
 
@@ -34,20 +36,19 @@ class Run(NamedTuple):
     filling: tuple[tuple[int, int], ...]
 
 
-def best_filling(lengths: list[int], counts: list[int], room: int, steps: int = SEARCH_STEPS) -> list[int]:
-    """The pieces that leave the least of ``room`` free, as places in ``lengths`` (ascending).
+def best_filling(lengths: list[int], counts: list[int], room: int, steps: int = SEARCH_STEPS) -> dict[int, int]:
+    """The pieces that leave the least of ``room`` free: places in ``lengths`` (ascending), and how many of each.
 
-    Depth-first, longest piece first, so the first leaf is the best-fit
-    filling and the first incumbent. A piece that fills the free room exactly
-    dominates every other way to use it. A branch ends where even all
+    Depth-first, longest pieces first and as many of a length as fit, so the
+    first leaf is the best-fit filling and the first incumbent. A filling
+    without free room dominates all others. A branch ends where even all
     shorter pieces together would leave more free than the incumbent does.
     After ``steps`` steps the incumbent is taken.
     """
-    best: list[int] = []
-    chosen: list[int] = []
+    best: dict[int, int] = {}
+    chosen: dict[int, int] = {}
     least = room
     below = np.concatenate(([0], np.cumsum(np.array(lengths, np.int64) * np.array(counts, np.int64)))).tolist()
-    left = list(counts)
 
     def descend(free: int, highest: int) -> None:
         nonlocal best, least, steps
@@ -55,21 +56,80 @@ def best_filling(lengths: list[int], counts: list[int], room: int, steps: int =
             least, best = free, chosen.copy()
         place = min(highest, bisect_right(lengths, free) - 1)
         while place >= 0 and least and steps > 0 and free - below[place + 1] < least:
-            if left[place]:
+            for uses in range(min(counts[place], free // lengths[place]), 0, -1):
                 steps -= 1
-                left[place] -= 1
-                chosen.append(place)
-                descend(free - lengths[place], place)
-                chosen.pop()
-                left[place] += 1
+                chosen[place] = uses
+                descend(free - uses * lengths[place], place - 1)
+                del chosen[place]
+                if not least or steps <= 0:
+                    break
             place -= 1
 
     descend(room, len(lengths) - 1)
     return best
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Run]:
-    """Fill sequences around the longest piece left, until none is left.
+def undominated(lengths: list[int], counts: list[int], room: int, slack: int) -> Iterator[dict[int, int]]:
+    """All fillings of ``room`` that leave at most ``slack`` free and that no other one dominates.
+
+    A filling is dominated if a piece left over could be added to it, or take
+    the place of a shorter one: whatever the rest allows after the first, it allows after the second.
+    """
+
+    def fill(free: int, place: int, chosen: dict[int, int], below: int) -> Iterator[dict[int, int]]:
+        if free - below > slack:
+            return
+        if place < 0:
+            spare = [i for i, count in enumerate(counts) if count > chosen.get(i, 0)]
+            if not any(lengths[i] <= free for i in spare) and not any(0 < lengths[i] - lengths[j] <= free for i in spare for j in chosen):
+                yield chosen
+            return
+        below -= lengths[place] * counts[place]
+        for uses in range(min(counts[place], free // lengths[place]), -1, -1):
+            yield from fill(free - uses * lengths[place], place - 1, chosen | {place: uses} if uses else chosen, below)
+
+    yield from fill(room, len(lengths) - 1, {}, sum(x * count for x, count in zip(lengths, counts)))
+
+
+def complete(histogram: dict[int, int], capacity: int, sequences: int, steps: int = SEARCH_STEPS) -> list[dict[int, int]] | None:
+    """Fit all pieces into so many sequences, or None where the search finds no way in ``steps`` fillings.
+
+    Each sequence is built around the longest piece left. The free room of all
+    sequences together is known from the start, and a branch ends where its
+    fillings have wasted more than that.
+    """
+    lengths = sorted(histogram)
+    counts = [histogram[length] for length in lengths]
+    found: list[dict[int, int]] = []
+
+    def descend(waste: int) -> bool:
+        nonlocal steps
+        longest = max((place for place, count in enumerate(counts) if count), default=None)
+        if longest is None:
+            return True
+        counts[longest] -= 1
+        for filling in undominated(lengths, counts.copy(), capacity - lengths[longest], waste):
+            steps -= 1
+            if steps < 0:
+                break
+            for place, uses in filling.items():
+                counts[place] -= uses
+            whole = Counter({lengths[longest]: 1}) + Counter({lengths[place]: uses for place, uses in filling.items()})
+            found.append(dict(whole))
+            if descend(waste - capacity + sum(length * uses for length, uses in whole.items())):
+                return True
+            found.pop()
+            for place, uses in filling.items():
+                counts[place] += uses
+        counts[longest] += 1
+        return False
+
+    waste = sequences * capacity - sum(length * count for length, count in histogram.items())
+    return found if waste >= 0 and descend(waste) else None
+
+
+def fill_greedily(histogram: dict[int, int], capacity: int) -> list[Run]:
+    """Fill sequences around the longest piece left, each as well as possible, until none is left.
 
     A filling is repeated as often as the counts allow, so the plan has about
     as many runs as there are lengths, however many pieces there are.
@@ -83,9 +143,9 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Run]:
             counts.pop()
             continue
         counts[-1] -= 1
-        rest = best_filling(lengths, counts, capacity - lengths[-1])
+        filling = Counter(best_filling(lengths, counts, capacity - lengths[-1]))
         counts[-1] += 1
-        filling = Counter([len(lengths) - 1, *rest])
+        filling[len(lengths) - 1] += 1
         repeats = min(counts[place] // uses for place, uses in filling.items())
         for place, uses in filling.items():
             counts[place] -= repeats * uses
@@ -93,6 +153,28 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Run]:
     return runs
 
 
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Run]:
+    """Pack all pieces into as few sequences as the search finds.
+
+    Filling one sequence after the other is the incumbent. Where it needs more
+    sequences than the pieces' total length does, the last ones, which hold
+    what was hard to place, are packed again by ``complete`` into one less, as long as that works.
+    """
+    runs = fill_greedily(histogram, capacity)
+    spare = sum(run.repeats for run in runs) - -(-sum(length * count for length, count in histogram.items()) // capacity)
+    last: list[dict[int, int]] = []
+    while spare and runs and len(last) < REPACKED:
+        run = runs.pop()
+        taken = min(run.repeats, REPACKED - len(last))
+        last += [dict(run.filling)] * taken
+        if taken < run.repeats:
+            runs.append(run._replace(repeats=run.repeats - taken))
+    pieces = sum(map(Counter, last), Counter())
+    while spare and (better := complete(pieces, capacity, len(last) - 1)) is not None:
+        last, spare = better, spare - 1
+    return runs + [Run(1, tuple(sorted(filling.items(), reverse=True))) for filling in last]
+
+
 class Places(NamedTuple):
     """Where the pieces of each length go, by their number among those of that length.
 

@@ -137,8 +137,8 @@ def isotonic(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarra
             last = steps.pop()
             steps[-1] = [a + b for a, b in zip(steps[-1], last)]
     total = np.array(steps)
-    # One row of each label beside a step keeps probabilities off 0 and 1.
-    return total[:, 2] / total[:, 1], (total[:, 0] + 0.5) / (total[:, 1] + 1)
+    # All means are drawn in alike, by one row of each label spread over all rows: off 0 and 1, and still rising.
+    return total[:, 2] / total[:, 1], (total[:, 0] / total[:, 1] * len(raw) + 1) / (len(raw) + 2)
 
 
 def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED, seed: int = 7) -> Classifier:
@@ -218,10 +218,18 @@ def score(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None)
     return statistics.mapInArrow(apply, f"doc_id {kind}, score double")
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    model = docs.sparkSession.sparkContext.broadcast(tuple(learn(store(document_statistics(labelled), "quality_classifier"), labels)))
+def keep_good(docs: DataFrame, labels: DataFrame, least: float, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``least``.
+
+    About ``max_labelled`` labels are drawn first and sent to the documents, so
+    that no text is shuffled to meet its label.
+    """
+    known = labels.where("quality is not null")
+    size = known.count()
+    dice = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    few = F.broadcast(known.where(dice < min(1.0, max_labelled / max(size, 1))))
+    labelled = docs.join(few.select("doc_id").distinct(), "doc_id", "left_semi")
+    model = docs.sparkSession.sparkContext.broadcast(tuple(learn(store(document_statistics(labelled), "quality_classifier"), few)))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = Classifier(*model.value)

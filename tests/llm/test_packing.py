@@ -1,5 +1,5 @@
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -29,7 +29,43 @@ def test_a_filling_wastes_as_little_as_possible(lengths, room):
         sums |= {length + total for total in sums if length + total <= room}
     kinds = sorted(set(lengths))
     chosen = packing.best_filling(kinds, [lengths.count(x) for x in kinds], room)
-    assert sum(kinds[place] for place in chosen) == max(sums)
+    assert sum(kinds[place] * uses for place, uses in chosen.items()) == max(sums)
+
+
+def fewest(lengths, capacity):
+    """The smallest number of sequences, by trying every place for every piece."""
+    best = len(lengths)
+
+    def put(rest, free):
+        nonlocal best
+        if len(free) >= best:
+            return
+        if not rest:
+            best = len(free)
+            return
+        for place in {room: i for i, room in enumerate(free) if room >= rest[0]}.values():
+            put(rest[1:], [room - rest[0] * (i == place) for i, room in enumerate(free)])
+        put(rest[1:], [*free, capacity - rest[0]])
+
+    put(sorted(lengths, reverse=True), [])
+    return best
+
+
+def planned(lengths, capacity):
+    return sum(run.repeats for run in packing.plan_sequences(Counter(lengths), capacity))
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.integers(3, 20), min_size=1, max_size=9))
+def test_plans_have_the_fewest_sequences(lengths):
+    assert planned(lengths, 30) == fewest(lengths, 30)
+
+
+def test_short_and_many_pieces():
+    assert planned([15, 14, 12, 11, 11, 9, 8, 7], 30) == 3
+    assert planned([3] * 5000, 4096) == 4  # 1,365 of them fill a sequence but for one token
+    assert planned([4] * 3000 + [4000, 3000, 2500], 4096) == 6
+    assert planned([1] * 1_000_000, 4096) == 245
 
 
 def test_sequences_are_full_and_gapless(spark, documents, tokenizer_path):

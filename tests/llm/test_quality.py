@@ -62,9 +62,10 @@ def test_rules_on_an_empty_table(documents):
 
 def test_isotonic_fit_never_falls():
     random = np.random.default_rng(0)
-    raw = random.normal(size=300)
-    knots, values = quality_classifier.isotonic(raw, (raw + random.normal(size=300) > 0).astype(float))
-    assert (np.diff(knots) > 0).all() and (np.diff(values) > -0.05).all()
+    for size in [1, 2, 3, 5, 10, 30, 300] * 20:
+        raw = random.normal(size=size)
+        knots, values = quality_classifier.isotonic(raw, (raw + random.normal(size=size) > 0).astype(float))
+        assert (np.diff(knots) > 0).all() and (np.diff(values) > 0).all() and 0 < values[0] and values[-1] < 1
 
 
 def test_classifier_on_documents_it_has_not_seen(spark, documents):
