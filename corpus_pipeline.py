@@ -32,25 +32,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return language_id.keep_known(docs, docs)
 
 
-def number_rows(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a number of its own for each ``row``, as ids may be missing or repeated."""
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id of its own for each ``row``: the doc_id where those are complete and unique.
+
+    Where ids are missing or repeated, the documents are stored with numbers.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.countDistinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("row", F.col("doc_id").cast("long"))
     return store(docs.withColumn("row", F.monotonically_increasing_id()), "numbered_rows")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of near duplicates, keep the document with the smallest id; one without an id only if none has one."""
-    rows = number_rows(docs)
+    rows = with_row_ids(docs)
     classes = near_duplicates.near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    kept = classes.join(rows.select("row", "doc_id"), "row").groupBy("class_id").agg(F.min_by("row", order).alias("row"))
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    first = classes.join(rows.select("row", "doc_id"), "row").groupBy("class_id").agg(F.min(order)["row"].alias("row"))
+    copies = store(classes.select("row").join(first, "row", "left_anti"), "near_copies")
+    return rows.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    rows = number_rows(docs)
+    rows = with_row_ids(docs)
     leaks = decontamination.find_leaks(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
-    leaks = store(leaks, "benchmark_leaks").select(F.col("doc_id").alias("row")).distinct()
+    leaks = store(leaks.select(F.col("doc_id").alias("row")).distinct(), "benchmark_leaks")
     return rows.join(leaks, "row", "left_anti").select(docs.columns)
 
 
