@@ -21,8 +21,8 @@ from cartwheel.llm import text as T
 from cartwheel.llm.files import store
 
 WINDOW = 8
-#: Shorter items are never reported: such phrases occur by chance.
-SHORTEST_ITEM = 5
+#: Shorter items occur by chance inside sentences: they count where they are a whole sentence or line, word for word.
+SHORTEST_PHRASE = 5
 #: Share of a window's words that are not placeholders, at least.
 LITERAL_SHARE = 0.5
 #: A document holds an item if it has this share of its windows, or so many of them (13 words on end).
@@ -44,11 +44,15 @@ _ENDS[list(b".!?:;\n\"")] = True
 
 
 class Template(NamedTuple):
-    """Template words of a block, their hashes as written, and those of placeholders alone (0 for literal words)."""
+    """Template words of a block, their hashes as written, and those of placeholders alone (0 for literal words).
+
+    ``first`` marks the words that begin a sentence.
+    """
 
     words: np.ndarray
     written: np.ndarray
     values: np.ndarray
+    first: np.ndarray
     bounds: np.ndarray
 
 
@@ -74,7 +78,7 @@ def template(block: T.Block) -> Template:
     right after a number.
     """
     if not len(block.data):
-        return Template(*[np.zeros(0, np.uint64)] * 3, np.zeros(len(block.bounds), np.int64))
+        return Template(*[np.zeros(0, np.uint64)] * 3, np.zeros(0, bool), np.zeros(len(block.bounds), np.int64))
     data, capitals = fold_case(block.data)
     digits = _DIGITS[data]
     inner = np.flatnonzero(digits[:-2] & digits[2:] & ((data[1:-1] == 0x2C) | (data[1:-1] == 0x2E))) + 1
@@ -83,7 +87,7 @@ def template(block: T.Block) -> Template:
     found = T.words(block._replace(data=joined), T.PUNCTUATION)
     size = len(found.hashes)
     if not size:
-        return Template(*[found.hashes] * 3, found.bounds)
+        return Template(*[found.hashes] * 3, np.zeros(0, bool), found.bounds)
     ended = np.concatenate(([0], np.cumsum(_ENDS[data])))
     first = np.zeros(size, bool)
     first[found.bounds[:-1][found.bounds[:-1] < size]] = True
@@ -99,7 +103,7 @@ def template(block: T.Block) -> Template:
     words = found.hashes.copy()
     for kind, mark in ((name, _NAME), (number, _NUMBER), (unit, _UNIT)):
         words[kind] = mark
-    return Template(words, found.hashes, np.where(number | name | unit, found.hashes | np.uint64(1), np.uint64(0)), found.bounds)
+    return Template(words, found.hashes, np.where(number | name | unit, found.hashes | np.uint64(1), np.uint64(0)), first, found.bounds)
 
 
 def template_windows(found: Template, width: int, only_whole: bool = False) -> tuple[np.ndarray, ...]:
@@ -107,9 +111,20 @@ def template_windows(found: Template, width: int, only_whole: bool = False) -> t
 
     A window with placeholders comes twice, if it is literal enough: as a
     template, and word for word without slots. The second finds verbatim text
-    also where letter case hides a name. With ``only_whole``, texts longer than
-    the window give none.
+    also where letter case hides a name. Windows shorter than
+    ``SHORTEST_PHRASE`` come word for word only, and only whole sentences. With
+    ``only_whole``, texts longer than the window give none.
     """
+    if width < SHORTEST_PHRASE:
+        keys, starts = T.windows(found.written, found.bounds, width)
+        owner = T.owners(found.bounds)[starts]
+        fits = found.first[starts] & np.append(found.first, True)[starts + width]
+        if only_whole:
+            fits = np.diff(found.bounds)[owner] == width
+        keys, owner, starts = keys[fits], owner[fits], starts[fits]
+        begun = np.concatenate(([0], np.cumsum(found.first)))
+        sentences = (begun[starts + width] - begun[starts]).astype(np.uint64)  # an item of two sentences is no single one
+        return T.mix(keys + np.uint64(width) + sentences * np.uint64(WINDOW + 1)).view(np.int64), owner, starts - found.bounds[owner], np.zeros((len(keys), width), np.int64)
     slots = np.concatenate(([0], np.cumsum(found.values != 0)))
     keys, starts = T.windows(found.words, found.bounds, width)
     filled = slots[starts + width] - slots[starts]
@@ -184,11 +199,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, ``share`` (of the item's windows that the document
     has) and ``verbatim`` (false if numbers, names or units were exchanged).
-    Null and empty texts hold nothing. Repeated rows of either table change
+    An item of fewer than ``SHORTEST_PHRASE`` words is held where it is a
+    sentence or line of its own. Null and empty texts hold nothing. Repeated rows of either table change
     nothing; items that share an id are one item.
     """
     spark = docs.sparkSession
-    items = find_windows(benchmark.select("item_id", "text").distinct(), "item_id", list(range(SHORTEST_ITEM, WINDOW + 1)))
+    items = find_windows(benchmark.select("item_id", "text").distinct(), "item_id", list(range(1, WINDOW + 1)))
     windows = store(items, "benchmark_windows").withColumnsRenamed({"place": "at", "values": "own"})
     totals = windows.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
     widths = sorted(row["width"] for row in windows.select(F.size("own").alias("width")).distinct().collect())

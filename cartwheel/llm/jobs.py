@@ -83,7 +83,8 @@ def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to web archives and read them back: size, digest and kind of each record."""
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     files = warc.write_archives(read_table(spark, root, "pages"), run_folder(spark, "archives"), date)
-    return warc.read_archives(spark, files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    page, other = warc.page_number("record_id").alias("page_id"), warc.page_number("refers_to").alias("refers_to")
+    return warc.read_archives(spark, files).select(page, "payload_bytes", "payload_digest", "record_type", other)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Language identification with character language models.
 
-Every language gets an interpolated Kneser-Ney model over the bytes of its
-lower-cased letters. A document belongs to the language whose model gives it the
-lowest cross-entropy per byte. Documents that fit no language as well as known
+Every language gets an interpolated Kneser-Ney model over its lower-cased
+letters. A document belongs to the language whose model gives it the lowest
+cross-entropy per letter. Documents that fit no language as well as known
 text does are rejected.
 """
 
@@ -30,15 +30,18 @@ CALIBRATION_SHARE = 0.25
 ACCEPTED_SHARE = 0.995
 MARGIN_BITS = 1.0
 
-_SPACE = 0x20
+#: Different letters that the models tell apart; five of them fit into 64 bits.
+LETTERS = 1 << 12
+_BITS = np.uint64(12)
+_SPACE = 1
 _PAD = " " * (ORDER - 1)
 
 
-def letter_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased letters of each text, single spaces between words and ``_PAD`` behind them.
+def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-cased letters of each text, single spaces between words and ``_PAD`` behind them, as code points.
 
-    Returns the bytes of all texts and where each text begins. The padding
-    keeps the n-grams of a text apart from those of the text before it.
+    Returns those of all texts and where each text begins. The padding keeps
+    the n-grams of a text apart from those of the text before it.
     """
     lowered = pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
     words = pc.replace_substring_regex(lowered, r"[^\p{L}\p{M}]+", " ")
@@ -46,15 +49,26 @@ def letter_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     closed = pc.binary_join_element_wise(pc.utf8_trim(words, " "), nothing, pad)
     _, offsets, data = closed.buffers()
     bounds = np.frombuffer(offsets, np.int64)[closed.offset : closed.offset + len(closed) + 1]
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32), characters[bounds - bounds[0]]
+
+
+def alphabet(points: np.ndarray) -> np.ndarray:
+    """A number for every code point: the most frequent ones of ``points`` have their own, all others share 0."""
+    kinds, counts = np.unique(points, return_counts=True)
+    numbers = np.zeros(0x110000, np.uint16)
+    numbers[kinds[np.argsort(-counts, kind="stable")][: LETTERS - 2]] = np.arange(2, 2 + min(len(kinds), LETTERS - 2))
+    numbers[0x20] = _SPACE
+    return numbers
 
 
 def grams(data: np.ndarray, order: int) -> np.ndarray:
-    """The last ``order`` bytes up to every position, as one number each; text starts look like after a space."""
-    padded = np.concatenate((np.full(order - 1, _SPACE, np.uint8), data)).astype(np.uint64)
+    """The last ``order`` letters up to every position, as one number each; a text begins as after a space."""
+    padded = np.concatenate((np.full(order - 1, _SPACE, np.uint16), data)).astype(np.uint64)
     found = np.zeros(len(data), np.uint64)
     for place in range(order):
-        found = found << np.uint64(8) | padded[place : place + len(data)]
+        found = found << _BITS | padded[place : place + len(data)]
     return found
 
 
@@ -73,16 +87,16 @@ class Contexts(NamedTuple):
 
 
 class Model(NamedTuple):
-    """Interpolated Kneser-Ney over bytes, from order 1 up, in sorted arrays."""
+    """Interpolated Kneser-Ney over numbered letters, from order 1 up, in sorted arrays."""
 
     levels: list[Level]
     contexts: list[Contexts]
 
     def probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Probability of the last byte of each n-gram after the bytes before it."""
+        """Probability of the last letter of each n-gram after the letters before it."""
         if not order:
-            return np.full(len(keys), 1 / 256)
-        mask = np.uint64((1 << 8 * order) - 1)
+            return np.full(len(keys), 1 / LETTERS)
+        mask = np.uint64((1 << int(_BITS) * order) - 1)
         keys = keys & mask
         level, contexts = self.levels[order - 1], self.contexts[order - 1]
         place = np.minimum(np.searchsorted(level.keys, keys), len(level.keys) - 1)
@@ -90,7 +104,7 @@ class Model(NamedTuple):
         result = np.where(found, level.probability[place], 0.0)
         missed = np.flatnonzero(~found)
         if len(missed):
-            before = keys[missed] >> np.uint64(8)
+            before = keys[missed] >> _BITS
             place = np.minimum(np.searchsorted(contexts.keys, before), len(contexts.keys) - 1)
             weight = np.where(contexts.keys[place] == before, contexts.weight[place], 1.0)
             result[missed] = weight * self.probability(keys[missed], order - 1)
@@ -98,10 +112,10 @@ class Model(NamedTuple):
 
 
 def train(data: np.ndarray) -> Model:
-    """Fit a model to the bytes of one language.
+    """Fit a model to the numbered letters of one language.
 
     The highest order uses how often an n-gram occurred; lower orders use how
-    many different bytes stood before it, which is what marks Kneser-Ney.
+    many different letters stood before it, which is what marks Kneser-Ney.
     """
     levels: list[Level] = []
     contexts: list[Contexts] = []
@@ -110,10 +124,10 @@ def train(data: np.ndarray) -> Model:
     tables = {ORDER: np.unique(keys, return_counts=True)}
     for order in range(ORDER - 1, 0, -1):
         longer = tables[order + 1][0]
-        tables[order] = np.unique(longer & np.uint64((1 << 8 * order) - 1), return_counts=True)
+        tables[order] = np.unique(longer & np.uint64((1 << int(_BITS) * order) - 1), return_counts=True)
     for order in range(1, ORDER + 1):
         keys, counts = tables[order]
-        before, first, kinds = np.unique(keys >> np.uint64(8), return_index=True, return_counts=True)
+        before, first, kinds = np.unique(keys >> _BITS, return_index=True, return_counts=True)
         totals = np.add.reduceat(counts, first)
         weight = DISCOUNT * kinds / totals
         own = np.repeat(np.arange(len(before)), kinds)
@@ -128,25 +142,28 @@ class Identifier(NamedTuple):
 
     languages: list[str]
     models: list[Model]
+    numbers: np.ndarray
     keys: np.ndarray
     bits: np.ndarray
-    #: Logistic calibration: slope and offset on (margin in bits per byte) x sqrt(bytes).
+    #: Logistic calibration: slope and offset on (margin in bits per letter) x sqrt(letters).
     slope: float
     offset: float
     limits: np.ndarray
 
     @staticmethod
-    def of(languages: list[str], models: list[Model]) -> "Identifier":
+    def of(languages: list[str], models: list[Model], numbers: np.ndarray) -> "Identifier":
         keys = np.unique(np.concatenate([model.levels[-1].keys for model in models]))
         bits = np.stack([-np.log2(model.probability(keys)) for model in models], 1).astype(np.float32)
-        return Identifier(languages, models, keys, bits, 1.0, 0.0, np.full(len(languages), np.inf))
+        return Identifier(languages, models, numbers, keys, bits, 1.0, 0.0, np.full(len(languages), np.inf))
 
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per byte of each whole text in each language, and the number of letter bytes (0: no letters)."""
+        """Bits per letter of each whole text in each language, and how long its words are together (0: no letters)."""
         result, sizes = [], []
         for block in T.blocks(texts, T.BLOCK_BYTES // 2):
-            data, bounds = letter_bytes(texts.slice(block.first, len(block.bounds) - 1))
-            wanted = grams(data, ORDER)
+            some = texts.slice(block.first, len(block.bounds) - 1)
+            data, bounds = letters(some)
+            wanted = grams(self.numbers[data], ORDER)
+            lettered = np.asarray(pc.match_substring_regex(some.fill_null(""), r"\p{L}"))  # marks alone are none
             place = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
             found = self.keys[place] == wanted
             missed = np.flatnonzero(~found)
@@ -157,7 +174,7 @@ class Identifier(NamedTuple):
                     bits[missed] = -np.log2(model.probability(wanted[missed]))
                 columns.append(np.add.reduceat(bits, bounds[:-1]) / np.diff(bounds))
             result.append(np.stack(columns, 1))
-            sizes.append(np.diff(bounds) - len(_PAD))
+            sizes.append(np.where(lettered, np.diff(bounds) - len(_PAD), 0))
         return np.concatenate(result), np.concatenate(sizes)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,15 +224,16 @@ def fit(labelled: DataFrame, max_bytes: int = MAX_TRAINING_BYTES, seed: int = 11
     dice = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     rows = usable.where(dice < share[F.col("lang")]).withColumn("fits", dice >= CALIBRATION_SHARE * share[F.col("lang")]).toArrow()
     texts, langs, fits = (rows[name].combine_chunks() for name in ("text", "lang", "fits"))
-    languages, models = sorted(sizes), []
+    languages, samples = sorted(sizes), []
     for language in list(languages):
         own = pc.equal(langs, language)
         some = texts.filter(pc.and_(own, fits))
         some = some if len(some) else texts.filter(own)
         if not len(some):  # a few very long documents may all lie outside the sample
             some = usable.where(F.col("lang") == language).select("text").limit(1).toArrow()["text"].combine_chunks()
-        models.append(train(letter_bytes(some)[0]))
-    found = Identifier.of(languages, models)
+        samples.append(letters(some)[0])
+    numbers = alphabet(np.concatenate(samples))
+    found = Identifier.of(languages, [train(numbers[sample]) for sample in samples], numbers)
     held = pc.invert(fits)
     texts, langs = texts.filter(held), langs.filter(held)
     if not len(texts):

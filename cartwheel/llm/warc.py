@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.files import located, new_file
@@ -141,40 +141,61 @@ class MemberReader:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    lines = head.decode("utf-8").split("\r\n")[1:]
-    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines if line)}
+    lines = head.decode("utf-8", "replace").split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines if line)}
+
+
+def _sha1(digest: str | None) -> str | None:
+    """A header's SHA-1 as hexadecimal text, whether it is written so or in Base32; None for other digests."""
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() != "sha1" or len(value) not in (32, 40):
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
 
 
 def read_records(stream: BinaryIO) -> Iterator[dict]:
-    """All records of an archive, in order; a digest that doesn't match is an error."""
+    """All records of an archive, in order; a SHA-1 that doesn't match is an error.
+
+    The payload of an HTTP message is what follows its headers, that of any
+    other record the whole block. Headers that a record lacks are null.
+    """
     reader = MemberReader(stream)
     while (head := reader.head()) is not None:
         fields = _fields(head)
         block = reader.take(int(fields["content-length"]))
         if reader.take(4) != b"\r\n\r\n":
             raise ValueError("a record is longer than it says")
-        http, _, payload = block.partition(b"\r\n\r\n")
-        revisit = fields["warc-type"] == "revisit"
-        if _digest(block) != fields["warc-block-digest"] or not revisit and _digest(payload) != fields["warc-payload-digest"]:
-            raise ValueError(f"record {fields['warc-record-id']} is damaged")
+        kind, http, payload = fields.get("warc-type"), b"", block
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            http, _, payload = block.partition(b"\r\n\r\n")
+        revisit = kind == "revisit"
+        declared, size = _sha1(fields.get("warc-payload-digest")), _fields(http).get("content-length", "")
+        digest = declared if revisit else hashlib.sha1(payload).hexdigest()
+        if _sha1(fields.get("warc-block-digest")) not in (None, hashlib.sha1(block).hexdigest()) or declared not in (None, digest):
+            raise ValueError(f"record {fields.get('warc-record-id')} is damaged")
         yield {
-            "page_id": _page(fields["warc-record-id"]),
-            "url": fields.get("warc-target-uri"),
-            "record_type": fields["warc-type"],
-            "refers_to": _page(fields["warc-refers-to"]) if revisit else None,
-            "payload_bytes": int(_fields(http)["content-length"]),
-            "payload_digest": base64.b32decode(fields["warc-payload-digest"].partition(":")[2]).hex(),
+            "record_id": _bare(fields.get("warc-record-id")),
+            "url": _bare(fields.get("warc-target-uri")),
+            "record_type": kind,
+            "refers_to": _bare(fields.get("warc-refers-to")),
+            "payload_bytes": len(payload) if not revisit else int(size) if size.isdigit() else None,
+            "payload_digest": digest,
             "payload": None if revisit else payload,
         }
 
 
-def _page(record_id: str) -> int:
-    return int(record_id.rpartition(":")[2].rstrip(">"))
+def _bare(uri: str | None) -> str | None:
+    return None if uri is None else uri.removeprefix("<").removesuffix(">")
+
+
+def page_number(record_id: str) -> Column:
+    """The page_id in a record id that ``write_archives`` gave; null for ids of other origin."""
+    return F.regexp_extract(record_id, r"^urn:page:(-?\d+)$", 1).try_cast("long")
 
 
 def read_archives(spark: SparkSession, files: list[str]) -> DataFrame:
     """The records of archives, one task per file; revisits have no payload of their own."""
-    types = {"page_id": "long", "url": "string", "record_type": "string", "refers_to": "long", "payload_bytes": "long", "payload_digest": "string", "payload": "binary"}
+    types = dict.fromkeys(("record_id", "url", "record_type", "refers_to"), "string") | {"payload_bytes": "long", "payload_digest": "string", "payload": "binary"}
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     if not files:
         return spark.createDataFrame([], schema)

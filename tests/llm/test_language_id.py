@@ -14,18 +14,24 @@ def speech(lang, seed, words=40):
 
 
 def test_probabilities_after_any_context_sum_to_one():
-    data, _ = language_id.letter_bytes(pa.array([speech("bb", n) for n in range(30)]))
-    model = language_id.train(data)
-    for context in (b"sche", b"zzzz", b"   u"):
-        keys = np.array([int.from_bytes(context + bytes([last]), "big") for last in range(256)], np.uint64)
+    points, _ = language_id.letters(pa.array([speech("bb", n) for n in range(30)]))
+    numbers = language_id.alphabet(points)
+    model = language_id.train(numbers[points])
+    for context in ("sche", "zzzz", "   u", "好好好好"):
+        start = 0
+        for letter in context:
+            start = start << 12 | int(numbers[ord(letter)])
+        keys = np.array([start << 12 | last for last in range(language_id.LETTERS)], np.uint64)
         assert abs(model.probability(keys).sum() - 1) < 1e-6
 
 
 def test_a_text_scores_the_same_among_any_neighbours():
-    texts = [speech("aa", 1), None, "123", speech("cc", 2), "La"]
-    model = language_id.Identifier.of(["aa", "cc"], [language_id.train(language_id.letter_bytes(pa.array([speech(x, 5, 900)]))[0]) for x in ("aa", "cc")])
+    texts = [speech("aa", 1), None, "123", "\u2764\ufe0f 100", speech("cc", 2), "La", "好 ñ"]
+    samples = [language_id.letters(pa.array([speech(x, 5, 900)]))[0] for x in ("aa", "cc")]
+    numbers = language_id.alphabet(np.concatenate(samples))
+    model = language_id.Identifier.of(["aa", "cc"], [language_id.train(numbers[x]) for x in samples], numbers)
     together, sizes = model.entropies(pa.array(texts))
-    assert sizes.tolist()[1:3] == [0, 0]
+    assert sizes.tolist()[1:4] == [0, 0, 0] and sizes.tolist()[5:] == [2, 3]
     for place, text in enumerate(texts):
         alone, _ = model.entropies(pa.array([text], pa.string()))
         assert np.allclose(alone[0], together[place])
@@ -35,7 +41,7 @@ def test_unseen_texts_get_their_language(documents):
     langs = [lang for lang in SOUNDS for _ in range(60)]
     known = documents([speech(lang, n) for n, lang in enumerate(langs)], langs)
     wanted = [speech(lang, 1000 + n, 3 + n % 50) for n, lang in enumerate(langs)]
-    odd = [None, "", "12 %", "zyx wvq jzx " * 30]
+    odd = [None, "", "\u2764\ufe0f 12 %", "zyx wvq jzx " * 30]
     found = {row.doc_id: row for row in language_id.identify(documents(wanted + odd), known).collect()}
     assert len(found) == len(wanted) + len(odd)
     assert np.mean([found[n].lang_pred == lang for n, lang in enumerate(langs)]) > 0.98
