@@ -18,6 +18,8 @@ LEARNT_ROLE = "assistant"
 ESCAPES = (("\\", "\\b"), ("###", "\\h"), (END_OF_TURN, "\\t"), (":", "\\c"))
 #: In texts, a colon is no control string.
 TEXT_ESCAPES = ESCAPES[:3]
+#: Long lists are summed up and read in groups of so many, which keeps the work near the length of a conversation.
+GROUP = 256
 
 
 def _replace(text: Column, pairs: list[tuple[str, str]]) -> Column:
@@ -34,6 +36,17 @@ def unescape(text: Column, escapes=TEXT_ESCAPES) -> Column:
     return _replace(text, [(new, old) for old, new in reversed(escapes)])
 
 
+def groups_of(name: str) -> Column:
+    """The array column ``name`` cut into short arrays."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(name), F.lit(1)), F.lit(GROUP))
+    return F.transform(starts, lambda start: F.slice(name, start, F.lit(GROUP)))
+
+
+def running_totals(numbers: Column) -> Column:
+    """0 and the sums of the first one, two ... numbers. Each step copies the list so far, so lists must be short."""
+    return F.aggregate(numbers, F.array(F.lit(0)).cast("array<int>"), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """conv_id, ``formatted`` and ``loss_spans`` of every conversation.
 
@@ -46,16 +59,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    block = "struct<role:string,texts:array<string>>"
+    # A block holds the turns from one change of role to the next.
+    changes = F.filter(F.sequence(F.lit(0), F.size("turns") - 1), lambda i: (i == 0) | (F.col("turns")[i]["role"] != F.get("turns", i - 1)["role"]))
+    changed = gathered.select("conv_id", "turns", changes.alias("changes"))
 
-    def merge(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        longer = F.struct(last["role"].alias("role"), F.array_append(last["texts"], turn["text"]).alias("texts")).cast(block)
-        fresh = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts")).cast(block)
-        rest = F.slice(blocks, F.lit(1), F.greatest(F.size(blocks) - 1, F.lit(0)))
-        return F.when(last["role"] == turn["role"], F.array_append(rest, longer)).otherwise(F.array_append(blocks, fresh))
+    def block(first: Column, place: Column) -> Column:
+        after = F.coalesce(F.get("changes", place + 1), F.size("turns"))
+        return F.struct(F.col("turns")[first]["role"].alias("role"), F.slice("turns", first + 1, after - first)["text"].alias("texts"))
 
-    merged = gathered.select("conv_id", F.aggregate("turns", F.array().cast(f"array<{block}>"), merge).alias("blocks"))
+    merged = changed.select("conv_id", F.transform("changes", block).alias("blocks"))
 
     def piece(text: Column, learnt: Column) -> Column:
         return F.struct(text.alias("text"), learnt.alias("learnt"))
@@ -68,16 +80,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     parts = merged.select("conv_id", F.flatten(F.transform("blocks", pieces)).alias("parts"))
 
-    state = "struct<position:int,spans:array<struct<start:int,length:int>>>"
-
-    def advance(done: Column, part: Column) -> Column:
-        size = F.length(part["text"])
-        span = F.struct(done["position"].alias("start"), size.alias("length"))
-        spans = F.when(part["learnt"], F.array_append(done["spans"], span)).otherwise(done["spans"])
-        return F.struct((done["position"] + size).alias("position"), spans.alias("spans")).cast(state)
-
-    start = F.struct(F.lit(0).alias("position"), F.array().alias("spans")).cast(state)
-    return parts.select("conv_id", F.array_join("parts.text", "").alias("formatted"), F.aggregate("parts", start, advance)["spans"].alias("loss_spans"))
+    sized = parts.select("conv_id", "parts", F.transform("parts.text", F.length).alias("sizes"))
+    grouped = sized.select("conv_id", "parts", F.transform(groups_of("sizes"), running_totals).alias("within"))
+    before = running_totals(F.transform("within", lambda totals: F.element_at(totals, -1)))
+    placed = grouped.select("conv_id", "parts", F.arrays_zip("within", F.slice(before, F.lit(1), F.size("within")).alias("before")).alias("groups"))
+    starts = F.transform("groups", lambda group: F.transform(F.slice(group["within"], F.lit(1), F.size(group["within"]) - 1), lambda x: x + group["before"]))
+    zipped = placed.select("conv_id", "parts", F.arrays_zip("parts", F.flatten(starts).alias("start")).alias("zipped"))
+    learnt = F.filter("zipped", lambda part: part["parts"]["learnt"])
+    spans = F.transform(learnt, lambda part: F.struct(part["start"].alias("start"), F.length(part["parts"]["text"]).alias("length")))
+    return zipped.select("conv_id", F.array_join("parts.text", "").alias("formatted"), spans.alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -94,15 +105,26 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.slice(blocks, F.lit(2), F.size(blocks) - 1), turns))
 
 
-def learnt_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between."""
-    return F.array_join(F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"]))), "")
+def learnt_text(formatted: str, loss_spans: str) -> Column:
+    """All text under the loss mask, unescaped, with nothing between; takes the names of both columns.
+
+    Finding a place in a text means reading up to it, so the spans of a group are read from the section that holds them.
+    """
+
+    def read(spans: Column) -> Column:
+        first, last = spans[0]["start"], F.element_at(spans, -1)
+        section = F.substring(F.col(formatted), first + 1, last["start"] + last["length"] - first)
+        texts = F.transform(F.array(section), lambda own: F.transform(spans, lambda x: unescape(F.substring(own, x["start"] - first + 1, x["length"]))))
+        return F.array_join(F.flatten(texts), "")
+
+    groups = F.filter(groups_of(loss_spans), lambda spans: F.size(spans) > 0)
+    return F.array_join(F.transform(groups, read), "")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read them back: number of turns and checksums of turns and learnt text."""
     read = format_conversations(turns).select(
-        "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), learnt_text(F.col("formatted"), F.col("loss_spans")).alias("learnt")
+        "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), learnt_text("formatted", "loss_spans").alias("learnt")
     )
     lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
     return read.select(

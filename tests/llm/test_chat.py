@@ -33,5 +33,16 @@ def test_turns_of_one_role_share_a_header(spark):
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["c"]
 
 
+def test_long_conversation(spark):
+    # Made-up turns: 20,000 in one conversation, roles changing after every one or two.
+    rows = [(1, t, "assistant" if t % 3 else "user", f"é{t}:</turn>" if t % 7 else "", "") for t in range(20_000)]
+    [row] = chat.conversation_digests(spark.createDataFrame(rows, SCHEMA)).collect()
+    lines = "".join(f"{role}\n{text}\n" for _, _, role, text, _ in rows)
+    learnt = "".join(text for _, _, role, text, _ in rows if role == "assistant")
+    assert row.n_turns == len(rows)
+    assert row.turns_sha256 == hashlib.sha256(lines.encode()).hexdigest()
+    assert row.loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
+
+
 def test_no_conversations(spark):
     assert chat.conversation_digests(spark.createDataFrame([], SCHEMA)).count() == 0
