@@ -35,6 +35,8 @@ SAMPLED = 8
 OUTLINE_PARTS = 8
 #: Each turn compares so many times the documents of the turn before with the others of their buckets.
 TURN_GROWTH = 16
+#: Buckets with more documents are compared in several tasks.
+BUCKET_PART = 4096
 
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 _ADDENDS = np.random.default_rng(6).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
@@ -42,7 +44,7 @@ _ADDENDS = np.random.default_rng(6).integers(1, 1 << 63, SKETCHES, dtype=np.uint
 
 def sample_size(windows: float) -> int:
     """How many windows a sketch of a text with so many windows takes."""
-    return 1 if windows < 8 else 3 if windows < 32 else SAMPLED
+    return 3 if windows < 8 else 5 if windows < 32 else SAMPLED
 
 
 def label_occurrences(windows: np.ndarray) -> np.ndarray:
@@ -62,20 +64,31 @@ def sketch(windows: np.ndarray) -> np.ndarray:
     """The sketches of one text from its windows in text order.
 
     Sizes near a change of ``sample_size`` give sketches of either size, so
-    that similar texts on both sides of it still meet.
+    that similar texts on both sides of it still meet. A text that repeats
+    windows is also sketched without the repeats, to meet texts that repeat
+    the same ones more or less often.
     """
     labelled = label_occurrences(windows)
+    if labelled is windows:
+        return _sketch(windows)
+    return np.concatenate([_sketch(labelled), _sketch(windows[labelled == windows])])
+
+
+def _sketch(labelled: np.ndarray) -> np.ndarray:
     values = labelled[None, :] * _MULTIPLIERS[:, None] + _ADDENDS[:, None]
     values ^= values >> np.uint64(32)
     result = []
-    for size in sorted({sample_size(len(windows) * part) for part in (SIMILARITY, 1, 1 / SIMILARITY)}):
-        taken = min(size, len(windows))
-        places = np.argpartition(values, taken - 1, axis=1)[:, :taken] if taken < len(windows) else np.tile(np.arange(taken), (SKETCHES, 1))
-        places.sort(axis=1)
-        joined = np.full(SKETCHES, size, np.uint64)
+    for size in sorted({sample_size(len(labelled) * part) for part in (SIMILARITY, 1, 1 / SIMILARITY)}):
+        taken = min(size, len(labelled))
+        if taken < len(labelled):
+            places = np.argpartition(values, taken - 1, axis=1)[:, :taken]
+            places.sort(axis=1)
+        else:  # so short a text is similar only to texts with the same windows: one sketch is enough
+            places = np.arange(taken)[None, :]
+        joined = np.full(len(places), size, np.uint64)
         for column in range(taken):
             joined = T.mix(joined * np.uint64(0x9E3779B97F4A7C15) + labelled[places[:, column]])
-        result.append(T.mix(joined + np.arange(SKETCHES, dtype=np.uint64)))
+        result.append(T.mix(joined + np.arange(len(places), dtype=np.uint64)))
     return np.concatenate(result)
 
 
@@ -253,9 +266,10 @@ def may_be_alike(one: str, two: str) -> Column:
 
 
 def mixed_buckets(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """bucket, doc_id and class of the documents in buckets that hold several classes."""
+    """bucket, doc_id and class of the documents in buckets that hold several classes, and the ``parts`` to compare each bucket in."""
     owned = buckets.join(classes, "doc_id", "left").select("bucket", "doc_id", F.coalesce("class", "doc_id").alias("class"))
-    mixed = owned.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("bucket")
+    mixed = owned.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(F.count("*") / BUCKET_PART).alias("parts"))
+    mixed = mixed.where("low != high").select("bucket", "parts")
     return store(owned.join(mixed, "bucket"), "near_duplicates")
 
 
@@ -266,7 +280,8 @@ def join_classes(buckets: DataFrame, classes: DataFrame, words: DataFrame) -> Da
     The first turn has the document of each bucket that shares most buckets,
     mostly the original that the others were made from; later turns have more
     and more documents, the last one all that are left. Pairs that have come
-    into one class meanwhile need no comparison.
+    into one class meanwhile need no comparison. In a large bucket, each part of
+    the documents whose turn it is meets the others in a task of its own.
     """
     rest = mixed_buckets(buckets, classes)
     largest = rest.groupBy("bucket").count().agg(F.max("count")).first()[0]
@@ -282,8 +297,11 @@ def join_classes(buckets: DataFrame, classes: DataFrame, words: DataFrame) -> Da
     for now in range(last + 1):
         rows = rest.join(outlined, "doc_id")
         later = (F.col("two.turn") > now) | (F.col("two.doc_id") > F.col("one.doc_id"))
-        across = (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.class") != F.col("two.class"))
-        pairs = rows.where(F.col("turn") == now).alias("one").join(rows.where(F.col("turn") >= now).alias("two"), across & later & may_be_alike("one", "two"))
+        one = rows.where(F.col("turn") == now).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+        two = rows.where(F.col("turn") >= now).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        met = (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.part") == F.col("two.part"))
+        across = F.col("one.class") != F.col("two.class")
+        pairs = one.alias("one").join(two.alias("two"), met & across & later & may_be_alike("one", "two"))
         pairs = store(pairs.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct(), "near_duplicates")
         found = store(verify(pairs, words), "near_duplicates")
         if not found.isEmpty():
