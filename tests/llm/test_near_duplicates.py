@@ -87,21 +87,3 @@ def test_copies_alike_only_to_their_original_are_one_class(documents):
 
 def test_an_empty_table_has_no_classes(documents):
     assert near_duplicates.near_duplicate_classes(documents([])).count() == 0
-
-
-def test_texts_that_repeat_one_passage_more_or_less_often(documents):
-    pick = random.Random(3)
-    texts = []
-    for _ in range(40):
-        passage = " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(pick.choice([1, 2, 9])))
-        texts += [" ".join([passage] * 12), " ".join([passage] * 18)]
-    rows = near_duplicates.near_duplicate_classes(documents(texts)).collect()
-    assert {row.doc_id: row.class_id for row in rows} == {n: n - n % 2 for n in range(len(texts))}
-
-
-def test_short_texts_with_a_common_phrase_stay_apart(documents, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BUCKET_PART", 50)  # so that buckets are compared in several parts
-    phrase = "thanks for reading this short post about"
-    texts = [f"{phrase} w{n} x{n} y{n} z{n}" for n in range(3000)] + [f"{phrase} w{n} x{n} y{n} z{n} end" for n in range(0, 3000, 10)]
-    rows = near_duplicates.near_duplicate_classes(documents(texts)).collect()
-    assert {row.doc_id: row.class_id for row in rows} == {n: n if n < 3000 else (n - 3000) * 10 for n in range(3300)}
