@@ -46,3 +46,22 @@ def event_count_drift(published: DataFrame, recounted: DataFrame) -> DataFrame:
     keys = [F.when(in_published, F.col(f"p.{k}")).otherwise(F.col(f"r.{k}")).alias(k) for k in EVENT_COUNT_KEYS]
     both = joined.select(*keys, F.col("p.EventCount").alias("published"), F.col("r.EventCount").alias("recounted"))
     return both.filter(~F.col("published").eqNullSafe(F.col("recounted")))
+
+
+def event_history(log: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per distinct event of the stored log and of decoded topic ``records``, with its copies in each.
+
+    Events are copies when user, session, name, time text and the three
+    attributes agree; nulls and NaN equal themselves, and no attributes count
+    as three nulls. ``first_seen`` is when the first copy was stored or
+    sent. Copies are counted before the shuffle, so an event that was sent
+    very often does not crowd one task.
+    """
+    content = ["UserId", "SessionId", "EventName", "TimeStamp", "Attributes.ProductId", "Attributes.Price", "Attributes.Discount"]
+    stored = log.select(*content, F.col("ingested_at").alias("seen"), F.lit(True).alias("in_log"))
+    sent = records.where("not malformed").select(*content, F.col("msg_time").alias("seen"), F.lit(False).alias("in_log"))
+    return stored.unionByName(sent).groupBy(*[name.rsplit(".", 1)[-1] for name in content]).agg(
+        F.min("seen").alias("first_seen"),
+        F.count_if("in_log").alias("log_copies"),
+        F.count_if(~F.col("in_log")).alias("topic_copies"),
+    )

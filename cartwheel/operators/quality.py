@@ -13,6 +13,7 @@ from cartwheel.functions.purchases import (
     alert_text,
     is_high_value,
     is_valid_purchase,
+    lines_total,
 )
 
 
@@ -98,3 +99,26 @@ def quarantine_reasons(purchases: DataFrame) -> DataFrame:
     reasons = F.when(all_null, F.array(F.lit("malformed"))).otherwise(F.array_compact(F.array(*rules)))
     exploded = invalid_purchases_lossless(purchases).select("batch_id", F.explode(reasons).alias("reason"))
     return exploded.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def recovered_orders(purchases: DataFrame) -> DataFrame:
+    """Orders that were quarantined only for want of a total, one row each, with the total of their lines.
+
+    The lines must add up to a finite amount above 0. A zero or negative total
+    was sent on purpose and stays as it is. An order with a valid row anywhere
+    isn't lost and is left out, and so are rows with the empty OrderId, which
+    name no order. Of several rows, the one of the latest batch counts, then
+    the one with the largest total, then the last by session and user.
+    """
+    named = F.col("SessionId").isNotNull() & F.col("UserId").isNotNull() & (F.col("OrderId") != "")
+    found = purchases.where(named & F.col("TotalPrice").isNull()).withColumn("TotalPrice", lines_total())
+    found = found.where((F.col("TotalPrice") > 0) & (F.col("TotalPrice") < float("inf")))
+    latest = F.max_by(F.struct(*purchases.columns), F.struct("batch_id", "TotalPrice", "SessionId", "UserId")).alias("row")
+    found = found.groupBy("OrderId").agg(latest).select("row.*")
+    return found.join(valid_purchases(purchases).select("OrderId"), "OrderId", "left_anti").select(purchases.columns)
+
+
+def still_invalid(purchases: DataFrame, recovered: DataFrame) -> DataFrame:
+    """Quarantine content without the rows that ``recovered`` brought back."""
+    missing = F.lit(None).cast("double")
+    return invalid_purchases(purchases).subtract(recovered.withColumn("TotalPrice", missing).select(purchases.columns))

@@ -127,6 +127,12 @@ def event_count_drift(spark: SparkSession, root: str) -> DataFrame:
     return events.event_count_drift(published, recounted)
 
 
+def event_history(spark: SparkSession, root: str) -> DataFrame:
+    """One history of the stored event log and the event topic, each event once."""
+    records = decode_event_messages(event_messages(spark, root), keep=("msg_time",))
+    return events.event_history(read_event_log(spark, table_path(root, "event_log")), records)
+
+
 def publish_json(spark: SparkSession, root: str, topic: str = DEFAULT_EVENT_TOPIC) -> DataFrame:
     """``doc_id, topic, value``: each stored event document as a JSON message with null fields kept."""
     docs = read_event_log(spark, table_path(root, "event_log"))

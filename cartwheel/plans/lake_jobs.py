@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel import schemas
 from cartwheel.operators import baskets, heavy_hitters, quality, sales, segments
 from cartwheel.session import run_folder
-from cartwheel.sources.sinks import write_batches
+from cartwheel.sources.merging import DEFAULT_FILE_BYTES, MergedZone
+from cartwheel.sources.sinks import SnapshotTable, write_batches
 from cartwheel.sources.tables import read_product_sales, read_purchase_lake, read_zone, table_path
 
 # Reporting instant and trailing window of the "recent" analyses. Fixed so that
@@ -186,6 +187,52 @@ def quarantine_sink(spark: SparkSession, root: str, zone: str | None = None) ->
     return read_zone(spark, zone, schemas.LAKE_PURCHASE).select(*schemas.LAKE_PURCHASE.fieldNames())
 
 
+def quarantine_recovery(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring back orders that were quarantined only for want of a total; return them.
+
+    Publishes under ``out`` the ``recovered`` orders and the ``quarantine``
+    without them, each as a complete new version, so that a further run
+    replaces what the last one found and never adds an order twice.
+    ``valid_with_recovered`` reads the valid purchases with them.
+    """
+    out = out or run_folder(spark, "quarantine_recovery")
+    purchases = lake(spark, root)
+    recovered = SnapshotTable(spark, f"{out}/recovered", schemas.LAKE_PURCHASE)
+    recovered.publish(quality.recovered_orders(purchases))
+    quarantine = SnapshotTable(spark, f"{out}/quarantine", schemas.LAKE_PURCHASE)
+    quarantine.publish(quality.still_invalid(purchases, recovered.current()))
+    return recovered.current()
+
+
+def valid_with_recovered(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Valid purchases and the orders that ``quarantine_recovery`` brought back under ``out``.
+
+    Without ``out``, the recovery runs first. An order that has become valid
+    since the recovery is read from the lake only.
+    """
+    if out is None:
+        out = run_folder(spark, "quarantine_recovery")
+        quarantine_recovery(spark, root, out)
+    valid = valid_purchases(spark, root)
+    recovered = SnapshotTable(spark, f"{out}/recovered", schemas.LAKE_PURCHASE).current()
+    return valid.unionByName(recovered.join(valid.select("OrderId"), "OrderId", "left_anti"))
+
+
+def purchase_lake_compaction(
+    spark: SparkSession, root: str, target_size: int = DEFAULT_FILE_BYTES, zone: str | None = None
+) -> DataFrame:
+    """Merge the small files of the valid zone into files of about ``target_size`` bytes and read the zone back.
+
+    Without a ``zone``, one is filled from the lake first. Merged files lie beside it, in ``<zone>_merged``.
+    """
+    if zone is None:
+        zone = f"{run_folder(spark, 'purchase_lake_compaction')}/valid"
+        write_batches(valid_purchases(spark, root), zone)
+    merged = MergedZone(spark, zone, f"{zone.rstrip('/')}_merged", schemas.LAKE_PURCHASE)
+    merged.merge(target_size)
+    return merged.rows()
+
+
 # DuckDB SQL stating what the jobs above return, over views named after the
 # tables. Tests compare each job with its statement.
 
@@ -382,3 +429,20 @@ GROUP BY ProductId ORDER BY TotalPurchasedCount DESC NULLS LAST, ProductId ASC N
 VALID_SINK_SQL = VALID_PURCHASES_SQL
 
 QUARANTINE_SINK_SQL = INVALID_PURCHASES_SQL
+
+PURCHASE_LAKE_COMPACTION_SQL = VALID_PURCHASES_SQL
+
+QUARANTINE_RECOVERY_SQL = f"""
+WITH missing AS (
+  SELECT * REPLACE (
+    CASE WHEN len(Products) > 0 AND NOT list_bool_or(list_transform(Products,
+                lambda x: x IS NULL OR x.ItemPrice IS NULL OR x.ItemCount IS NULL))
+         THEN list_reduce(list_transform(Products, lambda x: x.ItemPrice * x.ItemCount), lambda a, b: a + b)
+    END AS TotalPrice)
+  FROM purchase_lake
+  WHERE SessionId IS NOT NULL AND UserId IS NOT NULL AND OrderId <> '' AND TotalPrice IS NULL)
+SELECT {_LAKE_COLUMNS} FROM missing
+WHERE TotalPrice > 0 AND isfinite(TotalPrice)
+  AND OrderId NOT IN (SELECT OrderId FROM purchase_lake WHERE {_VALID})
+QUALIFY row_number() OVER (PARTITION BY OrderId ORDER BY batch_id DESC, TotalPrice DESC, SessionId DESC, UserId DESC) = 1
+"""
