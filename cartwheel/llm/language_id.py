@@ -8,12 +8,14 @@ text does are rejected.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -249,6 +251,24 @@ def fit(labelled: DataFrame, max_bytes: int = MAX_TRAINING_BYTES, seed: int = 11
     return found._replace(slope=slope, offset=offset, limits=np.array(limits))
 
 
+def _learn_and_share(labelled: DataFrame) -> Broadcast | None:
+    """The fitted models for all tasks; None without any labelled text.
+
+    Fitting takes many times the memory of the models. The allocators would
+    keep it for as long as the session lives, so it is handed back here.
+    """
+    model = fit(labelled)
+    if model is None:
+        return None
+    shared = labelled.sparkSession.sparkContext.broadcast(tuple(model))
+    del model
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim is not None:
+        trim(0)
+    return shared
+
+
 def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """doc_id, lang_pred, score and ``accepted`` of every whole text of ``docs``.
 
@@ -256,11 +276,10 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     is null or has no letter is ``und`` with score 0 and not accepted. Without
     any labelled text, every document is ``und``.
     """
-    model = fit(labelled)
-    shared = docs.sparkSession.sparkContext.broadcast(None if model is None else tuple(model))
+    shared = _learn_and_share(labelled)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = None if shared.value is None else Identifier(*shared.value)
+        found = None if shared is None else Identifier(*shared.value)
         names = pa.array([*([] if found is None else found.languages), UNDETERMINED])
         for batch in batches:
             if found is None:
@@ -279,10 +298,9 @@ def keep_known(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     Without any labelled text there is nothing to judge by, and all rows stay.
     """
-    model = fit(labelled)
-    if model is None:
+    shared = _learn_and_share(labelled)
+    if shared is None:
         return docs
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Identifier(*shared.value)
