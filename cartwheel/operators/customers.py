@@ -3,6 +3,8 @@ recommendations, and orders as they now stand."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from cartwheel import schemas
 from cartwheel.operators.baskets import basket_pairs, order_items
 from cartwheel.operators.quality import valid_purchases
 from cartwheel.operators.sales import order_lines
+from cartwheel.session import run_folder
 
 _DAY_SECONDS = 86_400
 
@@ -94,21 +97,94 @@ def abandoned_baskets(events: DataFrame, purchases: DataFrame, as_of: Column | N
     return left.where("last_bought is null or last_bought < last_added").select("UserId", "ProductId", "last_added")
 
 
-def customer_recommendations(purchases: DataFrame, k: int = 10) -> DataFrame:
+def customer_recommendations(purchases: DataFrame, k: int = 10, depths: tuple[int, ...] = (30, 600)) -> DataFrame:
     """The ``k`` products each customer has not bought that share most baskets with what they have.
 
-    Pairs are counted once for all customers; each customer's products are
-    then joined with their partners and summed up before the ranking.
+    Popular products have very many buyers and very many partners, so not
+    every partner is scored for every buyer. A pass sums up the strongest
+    partners of each product, as many as its depth says. What the partners
+    behind can add is bounded by the first count among them, and only products
+    that can reach the best ``k`` within that bound get their full score. Customers for
+    whom the bound decides nothing go on to the next depth, and after the last
+    one they are scored over all partners. Steps in between are kept in the shared folder.
     """
     own = order_lines(valid_purchases(purchases), ["UserId"], ["ProductId"]).where("ProductId is not null").distinct()
-    pairs = basket_pairs(order_items(purchases)).groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("n"))
-    partners = pairs.union(pairs.select("ProductB", "ProductA", "n")).toDF("ProductId", "other", "n")
-    scores = own.join(partners, "ProductId").groupBy("UserId", F.col("other").alias("ProductId")).agg(F.sum("n").alias("Score"))
+    partners = _ranked_partners(purchases)
+    open_rows, parts = own, []
+    for depth in depths:
+        likely = _likely_products(open_rows, partners, depth, k)
+        bounded = likely.where("slack > 0").select("UserId", "ProductId")
+        cut = open_rows.join(partners.where(F.col("place") == depth + 1).select("ProductId"), "ProductId")
+        behind = partners.where(F.col("place") > depth).select(F.col("ProductId").alias("owned"), F.col("other").alias("ProductId"), "n")
+        missing = bounded.join(cut.select("UserId", F.col("ProductId").alias("owned")), "UserId").join(behind, ["owned", "ProductId"])
+        parts += [likely.select("UserId", "ProductId", F.col("low").alias("n")), missing.select("UserId", "ProductId", "n")]
+        undecided = cut.select("UserId").distinct().join(bounded, "UserId", "left_anti")
+        open_rows = _stored(open_rows.join(undecided, "UserId"))
+    parts.append(open_rows.join(partners, "ProductId").select("UserId", F.col("other").alias("ProductId"), "n"))
+
+    scores = reduce(DataFrame.unionByName, parts).groupBy("UserId", "ProductId").agg(F.sum("n").alias("Score"))
     rank = F.row_number().over(Window.partitionBy("UserId").orderBy(F.desc("Score"), "ProductId"))
     fresh = scores.join(own, ["UserId", "ProductId"], "left_anti").withColumn("rank", rank)
     return fresh.where(F.col("rank") <= k).select("UserId", "rank", "ProductId", "Score")
 
 
+def _ranked_partners(purchases: DataFrame) -> DataFrame:
+    """``ProductId, other, n, place``: the partners of each product, most shared baskets first."""
+    pairs = basket_pairs(order_items(purchases)).groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("n"))
+    both = F.array(*[F.struct(F.col(x).alias("one"), F.col(y).alias("other")) for x, y in (("ProductA", "ProductB"), ("ProductB", "ProductA"))])
+    partners = pairs.select(F.inline(both).alias("ProductId", "other"), "n")
+    place = F.row_number().over(Window.partitionBy("ProductId").orderBy(F.desc("n"), "other"))
+    return _stored(partners.withColumn("place", place))
+
+
+def _likely_products(own: DataFrame, partners: DataFrame, depth: int, k: int) -> DataFrame:
+    """``UserId, ProductId, low, slack``: products that can be among a customer's best ``k``, where that is decided.
+
+    ``low`` is their score over the first ``depth`` partners of what the customer
+    has, ``slack`` what the partners behind can add at most to any product.
+    A customer's lists travel whole and are opened where all of them have met.
+    """
+    first = F.when(F.col("place") <= depth, F.struct("other", "n"))
+    behind = F.col("place") > depth
+    lists = partners.where(F.col("place") <= depth + 1).groupBy("ProductId").agg(
+        F.collect_list(first).alias("first"),
+        F.coalesce(F.max(F.when(behind, F.col("n"))), F.lit(0)).alias("next"),
+        F.max(F.when(behind, F.col("other"))).alias("last"),
+    )
+    itself = F.array(F.struct(F.col("ProductId").alias("other"), F.lit(None).cast("bigint").alias("n")))
+    met = own.join(lists, "ProductId").select("UserId", "next", "last", F.concat("first", itself).alias("all")).repartition("UserId")
+    seen = met.select("UserId", "next", "last", F.inline("all").alias("ProductId", "n")).groupBy("UserId", "ProductId")
+    owned = F.col("n").isNull()
+    seen = seen.agg(
+        F.sum("n").alias("low"),
+        F.sum(F.col("n") - F.col("next")).alias("above"),
+        F.bool_or(owned).alias("owned"),
+        F.max(F.when(owned, F.col("next"))).alias("next"),
+        F.max(F.when(owned, F.col("last"))).alias("last"),
+    )
+    best_first = Window.partitionBy("UserId").orderBy("owned", F.desc("low"), "ProductId")
+    everything = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = seen.select(
+        "UserId", "ProductId", "low", "above", "owned",
+        F.row_number().over(best_first).alias("place"),
+        F.nth_value(F.struct("owned", "low", "ProductId"), k).over(everything).alias("kth"),
+        F.sum("next").over(everything).alias("slack"),
+        F.max("last").over(everything).alias("last"),
+    )
+    # A product behind all cuts that reaches the slack has the id ``last`` or a later one.
+    ahead = (F.col("kth.low") > F.col("slack")) | ((F.col("kth.low") == F.col("slack")) & (F.col("kth.ProductId") < F.col("last")))
+    within = ~F.col("kth.owned") & ahead & (F.col("above") + F.col("slack") >= F.col("kth.low"))
+    kept = ranked.where(~F.col("owned") & F.when(F.col("slack") == 0, F.col("place") <= k).otherwise(within))
+    return _stored(kept.select("UserId", "ProductId", "low", "slack"))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df``, written once to the shared folder and read back."""
+    folder = run_folder(df.sparkSession, "customer_recommendations")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def current_orders(purchases: DataFrame) -> DataFrame:
     """One row per order: its newest version, with the number of versions it has had.
 

@@ -1,6 +1,9 @@
 """Orders as they now stand, replayed messages and abandoned baskets, on made-up rows."""
 
 import datetime as dt
+import random
+from collections import Counter
+from itertools import permutations
 
 from cartwheel import schemas
 from cartwheel.functions.decoding import decode_purchase_messages
@@ -52,3 +55,23 @@ def test_abandoned_baskets(spark):
     )
     got = {(r.UserId, r.ProductId) for r in customers.abandoned_baskets(events, purchases).collect()}
     assert got == {("a", "p"), ("a", "q")}
+
+
+def test_recommendations_from_shortened_partner_lists(spark):
+    """Popular products have more partners than a pass looks at; the result is that of all partners, ties included."""
+    draw = random.Random(5)
+    orders = [(f"u{int(draw.paretovariate(0.8)) % 60}", {f"p{int(draw.paretovariate(0.6)) % 50}" for _ in range(4)}) for _ in range(300)]
+    rows = [lake_row(f"o{i}", user=user, products=[(p, 1, 2.0, 0.0) for p in sorted(ids)]) for i, (user, ids) in enumerate(orders)]
+    shared = Counter(pair for _, ids in orders for pair in permutations(ids, 2))
+    expected = set()
+    for user in {user for user, _ in orders}:
+        own = set().union(*(ids for buyer, ids in orders if buyer == user))
+        scores = Counter()
+        for (a, b), n in shared.items():
+            if a in own and b not in own:
+                scores[b] += n
+        best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:3]
+        expected |= {(user, rank, product, score) for rank, (product, score) in enumerate(best, 1)}
+    purchases = spark.createDataFrame(rows, schemas.LAKE_PURCHASE)
+    for depths in ((1, 4), (6,), (3, 100)):
+        assert {tuple(row) for row in customers.customer_recommendations(purchases, 3, depths).collect()} == expected
