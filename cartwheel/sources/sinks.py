@@ -24,13 +24,16 @@ from cartwheel.sources.tables import read_parquet
 def write_batches(df: DataFrame, zone: str) -> None:
     """Write ``df`` (with a ``batch_id`` column) into ``zone``, replacing only the batches it holds.
 
-    The rebalance hint shuffles rows by batch so that each batch lands in one
-    task (one file per batch), while adaptive execution splits a batch that
-    is too large and merges small ones. Rows are sorted by batch within each
-    task, so a task keeps one file open at a time.
+    Creating files takes most of the time where batches are small, so rows are
+    dealt out in even ranges of batches over all cores, however few bytes they
+    are. A batch that is too large for one range goes on in the next, in a file
+    of its own. Rows are sorted by batch within each task, so a task keeps one
+    file open at a time.
     """
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
-        df.hint("rebalance", "batch_id")
+        df.repartitionByRange(tasks, "batch_id", F.xxhash64(*df.columns))
         .sortWithinPartitions("batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
