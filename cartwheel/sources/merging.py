@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.sources.tables import path_exists, read_parquet, read_zone
+from cartwheel.sources.tables import few_listing_tasks, path_exists, read_parquet, read_zone
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 _MERGED_BATCH = T.StructType(
@@ -47,7 +47,8 @@ class MergedZone:
 
     def _files(self, folder: str, key: str) -> DataFrame:
         """Per folder ``key=...`` below ``folder``: one of its Parquet files and their size, from the listing alone."""
-        found = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+        with few_listing_tasks(self.spark):
+            found = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
         name = F.regexp_extract("path", f"/{key}=([^/]*)/([^/]*)$", 1).alias(key)
         return found.groupBy(name).agg(F.max(F.element_at(F.split("path", "/"), -1)).alias("file"), F.sum("length").alias("bytes"))
 
@@ -79,7 +80,10 @@ class MergedZone:
 
     def _read(self, places: DataFrame, parts: list[str], batches: list[int]) -> DataFrame:
         """Rows of ``parts`` that ``places`` still assigns to them, and of the zone's own ``batches``."""
-        rows = read_zone(self.spark, self.zone, self.schema).where(F.col("batch_id").isin(batches))
+        if batches:
+            rows = read_zone(self.spark, self.zone, self.schema).where(F.col("batch_id").isin(batches))
+        else:
+            rows = self.spark.createDataFrame([], self.schema)
         if parts:
             with_part = T.StructType([*self.schema.fields, T.StructField("part", T.StringType())])
             folders = [f"{self.merged}/rows/part={name}" for name in parts]
@@ -99,22 +103,25 @@ class MergedZone:
         Parts smaller than one such file are merged again with them, so that at
         most one small file is left over. Without new batches nothing happens.
         """
-        places = self._places()
-        batches = self._unmerged(places)
-        if not batches:
-            return None
-        small = self._small_parts(self._live_parts(places), file_bytes)
-        size = places.where("part is null").agg(F.sum("bytes")).first()[0] + sum(small.values())
-        name = self._write(self._read(places, list(small), batches), size, file_bytes)
-        written = self._files(f"{self.merged}/rows/part={name}", "part").first()["bytes"]
-        if _file_count(written, file_bytes) < 0.7 * _file_count(size, file_bytes):
-            # Tiny files are mostly footers. Now that the real size is known, write the right number of files.
-            first = name
-            name = self._write(read_parquet(self.spark, f"{self.merged}/rows/part={first}", self.schema), written, file_bytes)
-            self._remove(f"{self.merged}/rows/part={first}")
-        moved = places.where(F.col("part").isNull() | F.col("part").isin(list(small)))
-        moved.select("batch_id", "file").coalesce(1).write.parquet(f"{self.merged}/batches/part={name}")
-        return name
+        places = self._places().persist()
+        try:
+            batches = self._unmerged(places)
+            if not batches:
+                return None
+            small = self._small_parts(self._live_parts(places), file_bytes)
+            size = places.where("part is null").agg(F.sum("bytes")).first()[0] + sum(small.values())
+            name = self._write(self._read(places, list(small), batches), size, file_bytes)
+            written = self._files(f"{self.merged}/rows/part={name}", "part").first()["bytes"]
+            if _file_count(written, file_bytes) < 0.7 * _file_count(size, file_bytes):
+                # Tiny files are mostly footers. Now that the real size is known, write the right number of files.
+                first = name
+                name = self._write(read_parquet(self.spark, f"{self.merged}/rows/part={first}", self.schema), written, file_bytes)
+                self._remove(f"{self.merged}/rows/part={first}")
+            moved = places.where(F.col("part").isNull() | F.col("part").isin(list(small)))
+            moved.select("batch_id", "file").coalesce(1).write.parquet(f"{self.merged}/batches/part={name}")
+            return name
+        finally:
+            places.unpersist()
 
     def _small_parts(self, parts: list[str], file_bytes: int) -> dict[str, int]:
         """Those of ``parts`` that don't fill one file, with their sizes."""
